@@ -42,3 +42,9 @@ def exact_avg(c: Column | str) -> Column:
 def product(a: Column | str, b: Column | str) -> Column:
     """a x b as a double, NULL when either side is NULL."""
     return _c(a) * _c(b)
+
+
+def round_clamp(c: Column | str) -> Column:
+    """Round half to even to a whole number and floor at zero; NULL stays NULL."""
+    c = _c(c)
+    return F.when(c.isNotNull(), F.greatest(F.lit(0.0), F.bround(c, 0)))

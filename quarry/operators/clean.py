@@ -131,3 +131,14 @@ def cast_all_or_nothing(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def conform_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns to the target table's types; doubles cast to integers truncate."""
     return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def nest_fields(df: DataFrame, groups: Mapping[str, Mapping[str, str]], drop: bool = True) -> DataFrame:
+    """Gather flat columns into structs: ``groups`` maps struct name -> {field: source column}."""
+    structs = {name: F.struct(*[F.col(src).alias(field) for field, src in fields.items()])
+               for name, fields in groups.items()}
+    out = df.withColumns(structs)
+    if drop:
+        used = {src for fields in groups.values() for src in fields.values()} - set(groups)
+        out = out.drop(*used)
+    return out

@@ -145,9 +145,14 @@ def employee_batch_load(staff: DataFrame, roles: DataFrame) -> tuple[DataFrame,
     rules, known = employee_rules(roles)
     tagged = (staff.join(known, "role_id", "left")
               .withColumn("_role_known", F.coalesce("_role_known", F.lit(False))))
-    accepted, rejected = split_valid(tagged, rules)
-    accepted = dedupe_rows(accepted.select(*staff.columns))
-    return accepted, rejected.select(*staff.columns, "failed_rules")
+    valid, rejected = split_valid(tagged, rules)
+    copies = valid.select(*staff.columns).groupBy(*staff.columns).agg(F.count("*").alias("_n"))
+    accepted = copies.select(*staff.columns)
+    # Every copy after the first repeats an accepted emp_id.
+    repeats = (copies.where(F.col("_n") > 1)
+               .select(*staff.columns, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
+               .select(*staff.columns, F.array(F.lit("emp_id_unique")).alias("failed_rules")))
+    return accepted, rejected.select(*staff.columns, "failed_rules").unionByName(repeats)
 
 
 def orphan_employee_refs(staff: DataFrame, roles: DataFrame, known_departments: Sequence[int] = range(1, 8)) -> DataFrame:
