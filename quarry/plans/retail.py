@@ -305,3 +305,55 @@ FROM (SELECT DISTINCT store_id, sku FROM gold) s, (SELECT unnest(range(1, {HORIZ
 
 FORECAST_SKIPPED_SERIES_SQL = "WITH " + RETAIL_GOLD_CTE + f"""
 SELECT store_id, sku, COUNT(*) AS gold_rows FROM gold GROUP BY 1, 2 HAVING COUNT(*) < {N_LAGS}"""
+
+# Half-to-even rounding of a DECIMAL prediction ``p`` to a whole number.
+_HALF_EVEN = ("CASE WHEN p - floor(p) > 0.5 THEN floor(p) + 1 WHEN p - floor(p) < 0.5 THEN floor(p) "
+              "WHEN floor(p) % 2 = 0 THEN floor(p) ELSE floor(p) + 1 END")
+
+_D = "DECIMAL(30,10)"
+
+
+def _linear_sql(coefficients: Mapping[str, float]) -> str:
+    terms = {f"lag_{i}": f"l{i}" for i in range(1, N_LAGS + 1)}
+    terms.update({"dayofweek": "CAST(isodow(d) - 1 AS DOUBLE)", "month": "CAST(month(d) AS DOUBLE)",
+                  "on_hand": "stock", "promo_count": "0.0"})
+    parts = [f"CAST('{coefficients.get('intercept', 0.0)}' AS {_D})"]
+    for name, w in coefficients.items():
+        if name != "intercept":
+            parts.append(f"CAST(CAST('{w}' AS {_D}) * CAST({terms[name]} AS {_D}) AS {_D})")
+    return " + ".join(parts)
+
+
+RECURSIVE_FORECAST_FIXED_MODEL_SQL = "WITH RECURSIVE " + RETAIL_GOLD_CTE + f""",
+last AS (SELECT max(sale_date) AS l FROM gold),
+ranked AS (SELECT store_id, sku, qty, on_hand,
+                  row_number() OVER (PARTITION BY store_id, sku ORDER BY sale_date DESC) AS rn FROM gold),
+start AS (SELECT store_id, sku, {", ".join(f"CAST(max(qty) FILTER (WHERE rn = {i}) AS DOUBLE) AS l{i}" for i in range(1, N_LAGS + 1))},
+                 CAST(max(on_hand) FILTER (WHERE rn = 1) AS DOUBLE) AS stock
+          FROM ranked WHERE rn <= {N_LAGS} GROUP BY 1, 2 HAVING COUNT(*) >= {N_LAGS}),
+rec AS (
+  SELECT store_id, sku, 0 AS k, {", ".join(f"l{i}" for i in range(1, N_LAGS + 1))}, stock, CAST(NULL AS DOUBLE) AS q
+  FROM start
+  UNION ALL
+  SELECT store_id, sku, k, q2 AS l1, {", ".join(f"l{i - 1} AS l{i}" for i in range(2, N_LAGS + 1))},
+         greatest(0.0, stock - q2) AS stock, q2 AS q
+  FROM (SELECT *, greatest(0.0, CAST({_HALF_EVEN} AS DOUBLE)) AS q2
+        FROM (SELECT *, {_linear_sql(LINEAR_TEST_MODEL)} AS p
+              FROM (SELECT store_id, sku, k + 1 AS k, {", ".join(f"l{i}" for i in range(1, N_LAGS + 1))}, stock,
+                           CAST((SELECT l FROM last) + CAST(k + 1 AS INTEGER) AS DATE) AS d
+                    FROM rec WHERE k < {HORIZON}))))
+SELECT store_id, sku, CAST((SELECT l FROM last) + CAST(k AS INTEGER) AS DATE) AS sale_date,
+       CAST(q AS BIGINT) AS forecast_qty, stock AS on_hand_after
+FROM rec WHERE k >= 1"""
+
+_RECURSION_CTES = RECURSIVE_FORECAST_FIXED_MODEL_SQL[:RECURSIVE_FORECAST_FIXED_MODEL_SQL.rindex("\nSELECT ")]
+
+HISTORY_WITH_FORECAST_SQL = _RECURSION_CTES + """,
+fc AS (SELECT store_id, sku, CAST((SELECT l FROM last) + CAST(k AS INTEGER) AS DATE) AS sale_date,
+              CAST(q AS BIGINT) AS qty FROM rec WHERE k >= 1),
+hist AS (SELECT g.store_id, g.sku, g.sale_date, g.qty,
+                row_number() OVER (PARTITION BY g.store_id, g.sku ORDER BY g.sale_date DESC) AS rn
+         FROM gold g JOIN start s ON g.store_id = s.store_id AND g.sku = s.sku)
+SELECT store_id, sku, sale_date, qty, 'history' AS kind FROM hist WHERE rn <= 60
+UNION ALL
+SELECT store_id, sku, sale_date, qty, 'forecast' AS kind FROM fc"""

@@ -108,3 +108,10 @@ def test_append_appointments_keeps_everything(spark, small_dir):
     assert out.select("_id").distinct().count() == docs.count() + 2
     new = out.where(F.col("manual_id") == 999).where(F.col("status") == "Scheduled")
     assert new.where(F.col("patient").isNull() & (F.col("entity_type") == "appointment")).count() >= 2
+
+
+@pytest.mark.parametrize("job,sql", [
+    (retail.recursive_forecast_fixed_model_job, retail.RECURSIVE_FORECAST_FIXED_MODEL_SQL),
+    (retail.history_with_forecast_job, retail.HISTORY_WITH_FORECAST_SQL)], ids=["recursion", "history"])
+def test_forecast_recursion_matches_sql(spark, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), duck(small_dir), sql)
