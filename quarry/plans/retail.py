@@ -166,8 +166,9 @@ def forecast_start(gold: DataFrame, n_lags: int = N_LAGS) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("sale_date", "qty", "on_hand")), asc=False).alias("_r"),
                   F.count("*").alias("_n"))
              .where(F.col("_n") >= n_lags))
-    return state.select(*SERIES, *[F.col("_r")[i]["qty"].cast("double").alias(f"lag_{i + 1}") for i in range(n_lags)],
-                        F.col("_r")[0]["on_hand"].alias("on_hand"))
+    # get() rather than [i]: the optimizer may evaluate this projection before the size filter.
+    return state.select(*SERIES, *[F.get("_r", i)["qty"].cast("double").alias(f"lag_{i + 1}") for i in range(n_lags)],
+                        F.get("_r", 0)["on_hand"].alias("on_hand"))
 
 
 # Exact decimal type of the linear prediction, so that ties round half to even exactly.
@@ -203,7 +204,7 @@ def recursive_forecast_fixed_model(gold: DataFrame, coefficients: Mapping[str, f
 
     def step(acc: Column, k: Column) -> Column:
         day = F.date_add(F.lit(last), k)
-        values = {f"lag_{i + 1}": acc["lags"][i] for i in range(N_LAGS)}
+        values = {f"lag_{i + 1}": F.get(acc["lags"], i) for i in range(N_LAGS)}
         values.update({"dayofweek": weekday(day).cast("double"), "month": F.month(day).cast("double"),
                        "on_hand": acc["stock"], "promo_count": F.lit(0.0)})
         qty = F.greatest(F.lit(0.0), F.bround(linear_prediction(coefficients, values), 0).cast("double"))
