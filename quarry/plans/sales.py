@@ -33,14 +33,15 @@ SALE_COLUMNS = POS_SALES.fieldNames()
 def valid_lines(pos: DataFrame, require_time: bool = True) -> DataFrame:
     """Distinct till rows with quantity > 0 and price > 0 (and a strictly parsed ``sold_at``).
 
-    Adds ``sold_ts`` (timestamp_ntz) when ``require_time``.  Filtering before
-    de-duplicating shrinks the shuffle and gives the same rows, as both steps
-    act on whole rows.
+    Adds ``sold_ts`` (timestamp_ntz) when ``require_time``.  The cheap filters
+    run before de-duplicating, which shrinks the shuffle; the time parse runs
+    after it, on fewer rows and in the shuffle's parallel tasks.  All steps act
+    on whole rows, so the order does not change the result.
     """
-    out = pos.select(*SALE_COLUMNS).where((F.col("quantity") > 0) & (F.col("price") > 0))
+    out = dedupe_rows(pos.select(*SALE_COLUMNS).where((F.col("quantity") > 0) & (F.col("price") > 0)))
     if require_time:
         out = out.withColumn("sold_ts", parse_timestamp("sold_at")).where(F.col("sold_ts").isNotNull())
-    return dedupe_rows(out)
+    return out
 
 
 def line_amount() -> F.Column:
