@@ -23,13 +23,27 @@ def parse_price(c: Column | str) -> Column:
     return F.regexp_replace(_c(c), r"^\$", "").try_cast("double")
 
 
+# Exact shape of ``yyyy-MM-dd HH:mm:ss`` text.
+TILL_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
 def parse_timestamp(c: Column | str, fmt: str = TILL_TIME_FORMAT) -> Column:
-    """Strictly parse text with ``fmt`` into a zone-less timestamp; anything else is NULL.
+    """Strictly parse text into a zone-less timestamp; anything else is NULL.
 
-    The parse runs in the session time zone, which the jobs pin to UTC, so the
-    wall-clock value is kept unchanged.
+    For the till layout the fields are read by position and checked by
+    ``try_make_timestamp_ntz`` (so 2024-02-30 is NULL), which involves no time
+    zone.  Other layouts use ``try_to_timestamp`` in the session time zone.
     """
-    return F.try_to_timestamp(_c(c), F.lit(fmt)).cast("timestamp_ntz")
+    c = _c(c)
+    if fmt != TILL_TIME_FORMAT:
+        return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(c, pos, n).try_cast("int")
+
+    made = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                    F.substring(c, 18, 2).try_cast("decimal(8,6)"))
+    return F.when(c.rlike(TILL_TIME_SHAPE), made)
 
 
 def parse_double(c: Column | str) -> Column:

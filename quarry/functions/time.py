@@ -25,6 +25,16 @@ def from_epoch(c: Column | str) -> Column:
     return F.timestamp_seconds(_c(c))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
+
+
+def utc_date_of_epoch(seconds: Column | str) -> Column:
+    """UTC calendar date of epoch seconds."""
+    return F.date_from_unix_date(F.floor(_c(seconds) / 86400).cast("int"))
+
+
 def utc_midnight(ts: Column | str) -> Column:
     """Start of the (UTC, with a UTC session) day of a timestamp."""
     return F.date_trunc("day", _c(ts))

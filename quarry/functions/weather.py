@@ -105,7 +105,7 @@ def flat_daily_row(p: Column | str) -> dict[str, Column]:
     """Flat daily row of a payload: UTC date of dt, city name, Celsius, humidity, first description."""
     p = _c(p)
     return {
-        "weather_date": F.to_date(F.timestamp_seconds(p["dt"])),
+        "weather_date": F.date_from_unix_date(F.floor(p["dt"] / 86400).cast("int")),
         "city": p["name"],
         "temp_c": kelvin_to_celsius(p["main"]["temp"]),
         "humidity": p["main"]["humidity"],

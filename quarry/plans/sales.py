@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import EXACT, exact_sum
 from quarry.functions.parse import is_whole, parse_timestamp
-from quarry.functions.time import period_key
+from quarry.functions.time import period_key, utc_date_of_epoch
 from quarry.functions.text import key_text
 from quarry.functions.weather import city_key, parse_payload
 from quarry.operators.changes import insert_if_absent
@@ -325,7 +325,7 @@ def daily_weather_by_city(payloads: DataFrame) -> DataFrame:
                     F.struct(city_key("requested_key").alias("city"),
                              (F.col("_p.main.temp") - F.lit(273.15)).alias("t")).alias("_v"))
     first = obs.groupBy("_city_id", "_dt").agg(F.min_by("_v", "_o").alias("_v"))
-    return (first.groupBy(F.to_date(F.timestamp_seconds("_dt")).alias("weather_date"), F.col("_v.city").alias("city"))
+    return (first.groupBy(utc_date_of_epoch("_dt").alias("weather_date"), F.col("_v.city").alias("city"))
             .agg(F.try_divide(exact_sum("_v.t"), F.count("_v.t").cast("double")).alias("avg_temp_c")))
 
 

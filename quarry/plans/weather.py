@@ -15,6 +15,7 @@ from quarry.functions.geo import geojson_point, srid_point
 from quarry.functions.numeric import exact_avg
 from quarry.functions.weather import (city_key, first_condition, flat_daily_row, kelvin_to_celsius,
                                       observation_struct, parse_payload, is_successful, with_defaults)
+from quarry.functions.time import utc_date
 from quarry.operators.aggregate import load_audit
 from quarry.operators.changes import insert_if_absent, upsert
 from quarry.operators.clean import cast_all_or_nothing, dedupe_keep_first, drop_null_rows
@@ -84,7 +85,7 @@ def daily_weather_stats(obs: DataFrame) -> DataFrame:
     """Min, max and mean Celsius and observation count per city and UTC day; city ascending, day descending."""
     t = F.col("main.temp_c")
     return (obs.groupBy(F.col("city.id").alias("city_id"), F.col("city.name").alias("city_name"),
-                        F.date_format("obs_time", "yyyy-MM-dd").alias("day"))
+                        F.date_format(utc_date("obs_time"), "yyyy-MM-dd").alias("day"))
             .agg(F.min(t).alias("min_temp"), F.max(t).alias("max_temp"), exact_avg(t).alias("avg_temp"),
                  F.count("*").alias("samples"))
             .orderBy(F.col("city_id").asc(), F.col("day").desc()))

@@ -1,7 +1,7 @@
 """JSON document exports with object-id and date wrappers, and flattening of nested documents.
 
 Exports hold one JSON object per line.  An id column is written as
-``{"$oid": "<24 hex>"}`` and timestamps as ``{"$date": "<ISO-8601 UTC>"}``; the
+``{"$oid": "<24 hex>"}`` and timestamps as ``{"$date": "<ISO-8601 with offset>"}``; the
 reader unwraps both.  JSON Lines (not one big array) keeps the files
 splittable.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+# ISO-8601 with the zone offset (``Z`` in a UTC session).
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
 def wrap_for_export(df: DataFrame, id_col: str | None = "_id", date_cols: Sequence[str] = ()) -> DataFrame:
@@ -23,7 +24,7 @@ def wrap_for_export(df: DataFrame, id_col: str | None = "_id", date_cols: Sequen
     if id_col and id_col in df.columns:
         cols[id_col] = F.struct(F.col(id_col).alias("$oid"))
     for c in date_cols:
-        cols[c] = F.when(F.col(c).isNotNull(), F.struct(F.date_format(F.col(c), ISO_UTC).alias("$date")))
+        cols[c] = F.when(F.col(c).isNotNull(), F.struct(F.date_format(F.col(c), ISO_INSTANT).alias("$date")))
     return df.withColumns(cols)
 
 
@@ -49,7 +50,7 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, id_col:
     if id_col and id_col in schema.fieldNames():
         cols[id_col] = F.col(id_col)["$oid"]
     for c in date_cols:
-        cols[c] = F.to_timestamp(F.col(c)["$date"], ISO_UTC)
+        cols[c] = F.to_timestamp(F.col(c)["$date"], ISO_INSTANT)
     return raw.withColumns(cols).select(*schema.fieldNames())
 
 

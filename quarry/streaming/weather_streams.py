@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import EXACT
+from quarry.functions.time import utc_date
 from quarry.functions.weather import is_successful, parse_payload, with_defaults
 from quarry.plans.weather import (DAILY_COLUMNS, FETCH_ORDER, OBSERVATION_COLUMNS, daily_rows,
                                   store_new_observations)
@@ -78,7 +79,7 @@ def _partials(obs: DataFrame) -> DataFrame:
                         F.window("obs_time", "1 day").alias("w"))
             .agg(F.min(t).alias("min_temp"), F.max(t).alias("max_temp"), F.sum(t.cast(EXACT)).alias("sum_temp"),
                  F.count(t).alias("n_temp"), F.count("*").alias("samples"))
-            .select("city_id", "city_name", F.date_format("w.start", "yyyy-MM-dd").alias("day"),
+            .select("city_id", "city_name", F.date_format(utc_date("w.start"), "yyyy-MM-dd").alias("day"),
                     "min_temp", "max_temp", "sum_temp", "n_temp", "samples"))
 
 

@@ -35,3 +35,28 @@ def test_job_matches_sql(spark, small_dir, job, sql, ordered):
 def test_job_matches_sql_on_odd_rows(spark, job, sql, ordered):
     odd = os.path.join(DATA_DIR, "odd")
     assert_matches_sql(job(spark, odd), duck(odd), sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", [
+    (weather.daily_weather_stats_job, weather.DAILY_WEATHER_STATS_SQL, True),
+    (weather.load_daily_weather_job, weather.LOAD_DAILY_WEATHER_SQL, False),
+    (weather.daily_weather_append_job, weather.DAILY_WEATHER_APPEND_SQL, False),
+], ids=["stats", "upsert", "append"])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, job, sql, ordered):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = job(spark, small_dir)
+        assert_matches_sql(df, duck(small_dir), sql, ordered=ordered)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_till_month_keys_do_not_depend_on_session_time_zone(spark, small_dir):
+    from quarry.plans import sales
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_matches_sql(sales.monthly_revenue_job(spark, small_dir), duck(small_dir), sales.MONTHLY_REVENUE_SQL,
+                           ordered=True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
