@@ -176,3 +176,33 @@ def run_retail_forecast(spark: SparkSession, root: str, out: str, **model_params
     forecast.recursive_forecast(model, gold).write.mode("overwrite").parquet(f"{out}/forecast")
     retail.forecast_skipped_series(gold).write.mode("overwrite").parquet(f"{out}/skipped_series")
     return metrics
+
+
+def land_fetches(spark: SparkSession, fetched: DataFrame, log: str) -> DataFrame:
+    """Append fetch results ``(key, http_status, body, fetched_at)`` to the payload log with new fetch ids.
+
+    Ids continue above the log's current maximum, assigned without a
+    single-partition window.  The batch is written once, so later reads never
+    repeat the requests.
+    """
+    from quarry.operators.changes import assign_ids
+
+    existing = read_if_exists(spark, log)
+    current = existing.agg(F.max("fetch_id")).first()[0] if existing is not None else None
+    rows = fetched.select(F.col("key").alias("requested_key"), "fetched_at", "http_status", "body")
+    with_ids = assign_ids(rows, ["fetched_at", "requested_key"], current or 0, out="fetch_id")
+    with_ids.select("fetch_id", "requested_key", "fetched_at", "http_status", "body").write.mode("append").parquet(log)
+    return spark.read.parquet(log)
+
+
+def run_weather_collection(spark: SparkSession, locations: DataFrame, fetcher, log: str, report_store: str,
+                           counts: str, partitions: int = 8) -> None:
+    """Fetch current weather for every location, land the responses, then append reports and run counts."""
+    from quarry.sources.fetch import fetch_payloads
+
+    before = read_if_exists(spark, log)
+    last_id = before.agg(F.max("fetch_id")).first()[0] if before is not None else None
+    fetched = fetch_payloads(locations, "city_name", fetcher, partitions)
+    payloads = land_fetches(spark, fetched, log)
+    this_run = payloads.where(F.col("fetch_id") > F.lit(last_id or 0))
+    collect_reports(spark, this_run, locations, report_store, counts)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.time import weekday
+from quarry.session import materialize
 from quarry.operators.median import exact_median
 from quarry.operators.rank import lag_features, last_n_per_key
 from quarry.sources.tables import read_table
@@ -78,7 +79,7 @@ def retail_gold(daily: DataFrame, stock: DataFrame) -> DataFrame:
     The median is over the joined rows' non-NULL stock counts, so it is
     computed after the join.
     """
-    joined = attach_inventory(daily_rollup(silver_sales(bronze_sales(daily))), bronze_stock(stock))
+    joined = materialize(attach_inventory(daily_rollup(silver_sales(bronze_sales(daily))), bronze_stock(stock)))
     m = exact_median(joined, "on_hand")
     on_hand = F.col("on_hand").cast("double")
     filled = on_hand if m is None else F.coalesce(on_hand, F.lit(m))

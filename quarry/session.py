@@ -59,3 +59,19 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
 
     base = shared_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut lineage by checkpointing into the session's shared checkpoint folder, when one is set.
+
+    Used before a plan is scanned several times (for example a join whose
+    median is needed before the join's rows are emitted).  Without a
+    checkpoint folder the plan is returned unchanged and recomputed per use.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            return df
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)

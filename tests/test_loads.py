@@ -72,3 +72,28 @@ def test_retail_forecast_pipeline_writes_everything(spark, tiny_dir, scratch_dir
     from quarry.plans.forecast import load_model
 
     assert load_model(os.path.join(out, "model")) is not None
+
+
+class _OfflineWeather:
+    """Made-up weather API for the test: a fixed 200 response for every city except 'Nowhere'."""
+
+    def __call__(self, key):
+        if key == "Nowhere":
+            return 404, '{"cod":"404","message":"city not found"}'
+        body = ('{"coord":{"lon":1.5,"lat":2.5},"weather":[{"id":800,"main":"Clear","description":"clear sky",'
+                '"icon":"01d"}],"main":{"temp":280.15,"humidity":50},"dt":1704067200,"id":7,"name":"%s"}' % key)
+        return 200, body
+
+
+def test_weather_collection_lands_then_reports(spark, scratch_dir):
+    locations = spark.createDataFrame([("Alpha", 2.5, 1.5), ("Beta", 3.0, 4.0), ("Nowhere", 0.0, 0.0)],
+                                      "city_name string, latitude double, longitude double")
+    log, store, counts = (os.path.join(scratch_dir, x) for x in ("log", "reports", "counts"))
+    loads.run_weather_collection(spark, locations, _OfflineWeather(), log, store, counts, partitions=2)
+    loads.run_weather_collection(spark, locations, _OfflineWeather(), log, store, counts, partitions=2)
+    landed = spark.read.parquet(log)
+    assert landed.count() == 6 and landed.select("fetch_id").distinct().count() == 6
+    reports = spark.read.json(store)
+    assert reports.count() == 4
+    run_counts = spark.read.parquet(counts).orderBy("run_at").collect()
+    assert [(r["succeeded"], r["failed"]) for r in run_counts] == [(2, 1), (2, 1)]
