@@ -24,9 +24,15 @@ def sales_dedupe_stream(spark: SparkSession, landing_dir: str, sink_dir: str, ch
     init_log(spark, sink_dir, POS_SALES)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        first = dedupe_keep_first(batch, ["sale_id"], [ORDER_FILE, ORDER_ROW]).select(*SALE_COLUMNS)
+        first = dedupe_keep_first(batch, ["sale_id"], [ORDER_FILE, ORDER_ROW]).select(*SALE_COLUMNS).persist()
+        # Only stored ids inside this batch's id range can clash; the range filter reaches the
+        # Parquet scan, whose statistics skip files of other id ranges.
+        lo, hi = first.agg(F.min("sale_id"), F.max("sale_id")).first()
         seen = read_log(spark, sink_dir, before=batch_id).select("sale_id")
-        write_batch(first.join(seen, "sale_id", "left_anti"), sink_dir, batch_id)
+        if lo is not None:
+            seen = seen.where(F.col("sale_id").between(lo, hi))
+        write_batch(first.join(seen, "sale_id", "left_anti").sortWithinPartitions("sale_id"), sink_dir, batch_id)
+        first.unpersist()
 
     stream = file_stream(spark, landing_dir, POS_SALES, max_files_per_trigger)
     return start(stream, per_batch, checkpoint_dir, trigger)

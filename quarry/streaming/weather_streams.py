@@ -48,9 +48,17 @@ def observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, ch
         init_log(spark, stats_dir, _partials(empty).schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        payloads = _payloads(batch).persist()
+        # Only stored observations inside this batch's time range can clash; the range filter
+        # reaches the Parquet scan, whose statistics skip files of other periods.
+        lo, hi = payload_time_range(payloads)
         stored = read_log(spark, store_dir, before=batch_id).select(*OBSERVATION_COLUMNS)
-        new = store_new_observations(stored, _payloads(batch))
+        if lo is not None:
+            stored = stored.where(F.col("obs_time").between(F.timestamp_seconds(F.lit(lo)),
+                                                            F.timestamp_seconds(F.lit(hi))))
+        new = store_new_observations(stored, payloads).sortWithinPartitions("obs_time")
         write_batch(new, store_dir, batch_id)
+        payloads.unpersist()
         if stats_dir:
             inserted = read_log(spark, store_dir).where(F.col(BATCH) == batch_id)
             write_batch(_partials(inserted), stats_dir, batch_id)
@@ -59,6 +67,13 @@ def observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, ch
     return start(stream, per_batch, checkpoint_dir, trigger or PAYLOAD_INTERVAL)
 
 
+def payload_time_range(payloads: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest and largest observation time (epoch seconds) among successful payloads."""
+    ok = payloads.withColumn("p", parse_payload("body")).where(is_successful("http_status", "p"))
+    row = ok.agg(F.min("p.dt"), F.max("p.dt")).first()
+    return row[0], row[1]
+
+
 def _observation_schema(spark: SparkSession):
     probe = spark.createDataFrame([], WEATHER_PAYLOADS)
     return store_new_observations(None, probe).schema

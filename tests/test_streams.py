@@ -14,11 +14,15 @@ from tests.compare import assert_same_rows, spark_rows
 
 
 def land(df, order_cols, n_files, landing_dir, first=0, last=None):
-    """Write ``df`` as ``n_files`` Parquet files in ``order_cols`` order, one file at a time (files first..last-1)."""
+    """Write ``df`` as ordered files ``part-00000.parquet`` ... in ``order_cols`` order (files first..last-1)."""
     ranked = df.withColumn("_part", F.ntile(n_files).over(Window.orderBy(*order_cols)))
+    os.makedirs(landing_dir, exist_ok=True)
     for i in range(first, last if last is not None else n_files):
-        (ranked.where(F.col("_part") == i + 1).drop("_part").coalesce(1)
-         .write.mode("append").parquet(landing_dir))
+        staging = f"{landing_dir}-staging/{i:05d}"
+        (ranked.where(F.col("_part") == i + 1).drop("_part").coalesce(1).sortWithinPartitions(*order_cols)
+         .write.mode("overwrite").parquet(staging))
+        for j, name in enumerate(sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))):
+            os.rename(os.path.join(staging, name), os.path.join(landing_dir, f"part-{i:05d}-{j:03d}.parquet"))
 
 
 def run_twice(start_fn, df, order_cols, scratch, n_files=6):
@@ -81,9 +85,9 @@ def test_sales_dedupe_stream_equals_batch(spark, small_dir, scratch_dir):
     # Land the export in file order: each file a run of consecutive rows.
     with_pos = ordered.withColumn("_pos", F.monotonically_increasing_id())
     land(with_pos, ["_pos"], 4, landing, 0, 2)
-    sales_streams.sales_dedupe_stream(spark, landing, sink, ckpt).awaitTermination()
+    sales_streams.sales_dedupe_stream(spark, landing, sink, ckpt, max_files_per_trigger=2).awaitTermination()
     land(with_pos, ["_pos"], 4, landing, 2, 4)
-    sales_streams.sales_dedupe_stream(spark, landing, sink, ckpt).awaitTermination()
+    sales_streams.sales_dedupe_stream(spark, landing, sink, ckpt, max_files_per_trigger=2).awaitTermination()
     got = sales_streams.read_deduped_sales(spark, sink)
     assert got.count() == got.select("sale_id").distinct().count()
     want = sales_streams.first_line_per_sale(
