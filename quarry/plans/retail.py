@@ -228,6 +228,36 @@ def history_with_forecast(gold: DataFrame, forecast: DataFrame, n: int = HISTORY
     return history.unionByName(ahead)
 
 
+# ---------------------------------------------------------------------------
+# Promotion and stock reports
+
+
+def promo_uplift(gold: DataFrame) -> DataFrame:
+    """Per SKU: days with and without a promotion, mean daily quantity of each, and their ratio.
+
+    A gold row is a promotion day when its promo count is positive.  The
+    uplift is NULL when either side has no days or the base mean is zero.
+    """
+    promo = F.col("promo_count") > 0
+    stats = gold.groupBy("sku").agg(
+        F.count_if(promo).alias("promo_days"), F.count_if(~promo).alias("base_days"),
+        F.sum(F.when(promo, F.col("qty"))).alias("_pq"), F.sum(F.when(~promo, F.col("qty"))).alias("_bq"))
+    avg_p = F.try_divide(F.col("_pq").cast("double"), F.col("promo_days").cast("double"))
+    avg_b = F.try_divide(F.col("_bq").cast("double"), F.col("base_days").cast("double"))
+    return stats.select("sku", "promo_days", "base_days", avg_p.alias("avg_qty_promo"), avg_b.alias("avg_qty_base"),
+                        F.try_divide(avg_p, F.when(avg_b != 0, avg_b)).alias("uplift"))
+
+
+def stock_cover(gold: DataFrame, window: int = HOLDOUT_DAYS) -> DataFrame:
+    """Per series: last stock count, mean daily quantity over its last ``window`` rows, and days of cover."""
+    recent = last_n_per_key(gold, SERIES, [F.col("sale_date").desc()], window)
+    stats = recent.groupBy(*SERIES).agg(
+        F.max("sale_date").alias("last_date"), F.max_by("on_hand", "sale_date").alias("on_hand"),
+        (F.sum("qty").cast("double") / F.count("*")).alias("avg_daily_qty"))
+    return stats.withColumn("cover_days", F.try_divide(F.col("on_hand"), F.when(F.col("avg_daily_qty") != 0,
+                                                                                 F.col("avg_daily_qty"))))
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -260,6 +290,14 @@ def recursive_forecast_fixed_model_job(spark: SparkSession, root: str) -> DataFr
     return recursive_forecast_fixed_model(gold_job(spark, root))
 
 
+def promo_uplift_job(spark: SparkSession, root: str) -> DataFrame:
+    return promo_uplift(gold_job(spark, root))
+
+
+def stock_cover_job(spark: SparkSession, root: str) -> DataFrame:
+    return stock_cover(gold_job(spark, root))
+
+
 def history_with_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_job(spark, root)
     return history_with_forecast(gold, recursive_forecast_fixed_model(gold))
@@ -359,3 +397,25 @@ hist AS (SELECT g.store_id, g.sku, g.sale_date, g.qty,
 SELECT store_id, sku, sale_date, qty, 'history' AS kind FROM hist WHERE rn <= 60
 UNION ALL
 SELECT store_id, sku, sale_date, qty, 'forecast' AS kind FROM fc"""
+
+
+PROMO_UPLIFT_SQL = "WITH " + RETAIL_GOLD_CTE + """,
+s AS (SELECT sku, COUNT(*) FILTER (WHERE promo_count > 0) AS promo_days,
+             COUNT(*) FILTER (WHERE promo_count <= 0) AS base_days,
+             SUM(qty) FILTER (WHERE promo_count > 0) AS pq, SUM(qty) FILTER (WHERE promo_count <= 0) AS bq
+      FROM gold GROUP BY sku)
+SELECT sku, promo_days, base_days,
+       CASE WHEN promo_days > 0 THEN CAST(pq AS DOUBLE) / promo_days END AS avg_qty_promo,
+       CASE WHEN base_days > 0 THEN CAST(bq AS DOUBLE) / base_days END AS avg_qty_base,
+       CASE WHEN promo_days > 0 AND base_days > 0 AND bq <> 0
+            THEN (CAST(pq AS DOUBLE) / promo_days) / (CAST(bq AS DOUBLE) / base_days) END AS uplift
+FROM s"""
+
+STOCK_COVER_SQL = "WITH " + RETAIL_GOLD_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id, sku ORDER BY sale_date DESC) AS rn FROM gold),
+s AS (SELECT store_id, sku, max(sale_date) AS last_date, max(on_hand) FILTER (WHERE rn = 1) AS on_hand,
+             CAST(SUM(qty) AS DOUBLE) / COUNT(*) AS avg_daily_qty
+      FROM r WHERE rn <= 28 GROUP BY store_id, sku)
+SELECT store_id, sku, last_date, on_hand, avg_daily_qty,
+       CASE WHEN avg_daily_qty <> 0 THEN on_hand / avg_daily_qty END AS cover_days
+FROM s"""

@@ -115,3 +115,11 @@ def test_append_appointments_keeps_everything(spark, small_dir):
     (retail.history_with_forecast_job, retail.HISTORY_WITH_FORECAST_SQL)], ids=["recursion", "history"])
 def test_forecast_recursion_matches_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), duck(small_dir), sql)
+
+
+@pytest.mark.parametrize("job,sql", [(retail.promo_uplift_job, retail.PROMO_UPLIFT_SQL),
+                                     (retail.stock_cover_job, retail.STOCK_COVER_SQL)], ids=["uplift", "cover"])
+def test_retail_reports_match_sql(spark, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), duck(small_dir), sql)
+    odd = os.path.join(DATA_DIR, "odd")
+    assert_matches_sql(job(spark, odd), duck(odd), sql)
