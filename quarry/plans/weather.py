@@ -17,7 +17,6 @@ from quarry.functions.weather import (city_key, first_condition, flat_daily_row,
                                       observation_struct, parse_payload, is_successful, with_defaults)
 from quarry.functions.time import utc_date
 from quarry.operators.aggregate import load_audit
-from quarry.operators.changes import insert_if_absent, upsert
 from quarry.operators.clean import cast_all_or_nothing, dedupe_keep_first, drop_null_rows
 from quarry.operators.rank import latest_per_key
 from quarry.sources.tables import ORDER_FILE, ORDER_ROW, read_table
@@ -105,17 +104,19 @@ DAILY_COLUMNS = ["weather_date", "city", "temp_c", "humidity", "description", "f
 
 
 def load_daily_weather(payloads: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Daily table after upserting payloads on (weather_date, city): latest fetch wins for every column.
+    """Daily table after upserting payloads on (weather_date, city): the newest fetch wins for every column.
 
-    Payloads without a city name are skipped.  Applying the same payloads
-    again changes nothing.
+    Newest means greatest (fetched_at, fetch_id), whether the row is already in
+    ``target`` or arrives now, so a late, older fetch never replaces a newer
+    row.  Payloads without a city name are skipped.  Applying the same
+    payloads again changes nothing.
     """
-    rows = daily_rows(payloads).where(F.col("city").isNotNull())
-    if target is None:
-        return dedupe_keep_first(rows, ["weather_date", "city"], FETCH_ORDER, last=True).select(*DAILY_COLUMNS)
-    tgt = target.withColumn("fetch_id", F.lit(None).cast("long")) if "fetch_id" not in target.columns else target
-    return upsert(tgt, rows.select(*DAILY_COLUMNS, "fetch_id"), ["weather_date", "city"], FETCH_ORDER) \
-        .select(*DAILY_COLUMNS)
+    rows = daily_rows(payloads).where(F.col("city").isNotNull()).select(*DAILY_COLUMNS, "fetch_id")
+    if target is not None:
+        kept = target.select(*DAILY_COLUMNS, *(["fetch_id"] if "fetch_id" in target.columns
+                                               else [F.lit(None).cast("long").alias("fetch_id")]))
+        rows = kept.unionByName(rows)
+    return dedupe_keep_first(rows, ["weather_date", "city"], FETCH_ORDER, last=True).select(*DAILY_COLUMNS)
 
 
 def daily_weather_append(payloads: DataFrame) -> DataFrame:

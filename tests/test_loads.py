@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -97,3 +98,19 @@ def test_weather_collection_lands_then_reports(spark, scratch_dir):
     assert reports.count() == 4
     run_counts = spark.read.parquet(counts).orderBy("run_at").collect()
     assert [(r["succeeded"], r["failed"]) for r in run_counts] == [(2, 1), (2, 1)]
+
+
+def test_daily_upsert_keeps_newest_fetch_when_older_arrives_late(spark):
+    def payload(fetch_id, fetched_at, temp):
+        # Made-up payload of one city and day.
+        body = ('{"main":{"temp":%s,"humidity":40},"weather":[],"dt":1704067200,"id":9,"name":"Zed"}' % temp)
+        return (fetch_id, "zed", fetched_at, 200, body)
+
+    schema = "fetch_id long, requested_key string, fetched_at timestamp, http_status int, body string"
+    newer = spark.createDataFrame([payload(2, dt.datetime(2024, 1, 1, 12), 300.15)], schema)
+    older = spark.createDataFrame([payload(1, dt.datetime(2024, 1, 1, 6), 280.15)], schema)
+    table = weather.load_daily_weather(newer)
+    after_late = weather.load_daily_weather(older, table).collect()
+    assert len(after_late) == 1 and after_late[0]["temp_c"] == 27.0
+    replay = weather.load_daily_weather(newer, weather.load_daily_weather(newer)).collect()
+    assert len(replay) == 1 and replay[0]["temp_c"] == 27.0
