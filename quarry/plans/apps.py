@@ -10,7 +10,7 @@ from quarry.functions.format import format_kpi
 from quarry.functions.numeric import exact_avg
 from quarry.functions.parse import parse_count, parse_price
 from quarry.functions.text import normalize_label
-from quarry.operators.aggregate import guarded_corr, share_of
+from quarry.operators.aggregate import guarded_corr, share_of, share_of_total
 from quarry.operators.rank import top_k
 from quarry.sources.tables import read_table
 
@@ -138,7 +138,7 @@ def write_app_store_report(raw: DataFrame, out_dir: str) -> dict[str, DataFrame]
         "category_installs": category_installs(apps),
         "top_paid_apps_by_installs": top_paid_apps_by_installs(apps),
         "top_paid_apps_by_rating": top_paid_apps_by_rating(apps),
-        "free_share_by_type": app_type_distribution(apps),
+        "share_by_type": share_of_total(apps, "type_norm", out="app_share"),
         "app_store_report": app_store_report(apps),
     }
     for name, df in tables.items():

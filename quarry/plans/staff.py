@@ -107,6 +107,11 @@ def employee_delete(staff: DataFrame, keys: DataFrame) -> DataFrame:
     return delete_by_key(distinct_employees(staff), keys, "emp_id")
 
 
+def employee_delete_count(staff: DataFrame, keys: DataFrame) -> int:
+    """Number of employees a deletion batch removes."""
+    return distinct_employees(staff).join(keys.select("emp_id").distinct(), "emp_id", "left_semi").count()
+
+
 def role_delete_blockers(roles: DataFrame, staff: DataFrame, requested: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(blocking roles with their employee counts, job_roles without the deletable requested roles)."""
     blockers, remaining = restrict_delete(roles, "role_id", requested, [(staff, "role_id")])

@@ -106,6 +106,8 @@ def test_employee_update_and_delete(spark, small_dir):
     keys = spark.createDataFrame([(ids[0],), (-1,)], "emp_id long")
     remaining = staff.employee_delete(emp, keys)
     assert remaining.count() == len(before) - 1
+    assert staff.employee_delete_count(emp, keys) == 1
+    assert staff.employee_update_count(emp, changes) == (0 if before[ids[0]]["role_id"] == 1 else 1)
     assert remaining.where(F.col("emp_id") == ids[0]).count() == 0
 
 
