@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import exact_avg, exact_sum
+from quarry.functions.numeric import EXACT, exact_avg, exact_sum
 
 
 def _c(c: Column | str) -> Column:
@@ -67,13 +67,23 @@ def share_of_total(df: DataFrame, key: str, weight: str | None = None, out: str
 def guarded_corr(x: Column | str, y: Column | str, min_pairs: int = 3) -> Column:
     """Pearson correlation over rows where both are non-NULL (an aggregate Column).
 
-    NULL with fewer than ``min_pairs`` pairs or when a variance is zero.
+    Computed from exact decimal sums of x, y, x*x, y*y and x*y, so the result
+    does not depend on partitioning or task order.  NULL with fewer than
+    ``min_pairs`` pairs or when either side is constant (zero variance).
     """
     x, y = _c(x), _c(y)
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    corr = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    return F.when(F.count(F.when(both, F.lit(1))) >= min_pairs, corr)
+    n = F.count(F.when(both, F.lit(1))).cast("double")
+
+    def total(c: Column) -> Column:
+        return F.sum(c.cast(EXACT)).cast("double")
+
+    sx, sy, sxx, syy, sxy = total(xs), total(ys), total(xs * xs), total(ys * ys), total(xs * ys)
+    num = n * sxy - sx * sy
+    den = F.sqrt((n * sxx - sx * sx) * (n * syy - sy * sy))
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when((n >= min_pairs) & varies, F.try_divide(num, den))
 
 
 def distinct_sorted(df: DataFrame, col: str) -> DataFrame:

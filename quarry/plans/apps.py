@@ -12,6 +12,7 @@ from quarry.functions.parse import parse_count, parse_price
 from quarry.functions.text import normalize_label
 from quarry.operators.aggregate import guarded_corr, share_of, share_of_total
 from quarry.operators.rank import top_k
+from quarry.plans.reference_sql import pearson_sql
 from quarry.sources.tables import read_table
 
 CLEAN_COLUMNS = ["app", "category_norm", "rating_num", "reviews_num", "installs_num", "type_norm", "price_num"]
@@ -239,10 +240,8 @@ APP_STORE_REPORT_SQL = _CLEAN + """, t AS (
            / COUNT(rating_num) FILTER (WHERE type_norm = 'Free') AS avg_rating_free,
          CAST(SUM(CAST(rating_num AS DECIMAL(38,6))) FILTER (WHERE type_norm = 'Paid') AS DOUBLE)
            / COUNT(rating_num) FILTER (WHERE type_norm = 'Paid') AS avg_rating_paid,
-         CASE WHEN COUNT(*) FILTER (WHERE type_norm = 'Paid' AND price_num IS NOT NULL AND rating_num IS NOT NULL) >= 3
-              THEN covar_samp(price_num, rating_num) FILTER (WHERE type_norm = 'Paid')
-                   / (stddev_samp(price_num) FILTER (WHERE type_norm = 'Paid' AND rating_num IS NOT NULL)
-                      * stddev_samp(rating_num) FILTER (WHERE type_norm = 'Paid' AND price_num IS NOT NULL)) END
+         """ + pearson_sql("price_num", "rating_num",
+                           "type_norm = 'Paid' AND price_num IS NOT NULL AND rating_num IS NOT NULL") + """
            AS corr_price_rating_paid
   FROM apps),
 c AS (SELECT category_norm, SUM(installs_num) AS ci FROM apps GROUP BY 1
@@ -257,5 +256,5 @@ SELECT t.total_apps, CAST(t.inst AS DOUBLE) AS total_installs,
        t.avg_rating_free, t.avg_rating_paid,
        b.app AS best_paid_app, b.rating_num AS best_paid_rating, b.reviews_num AS best_paid_reviews,
        b.price_num AS best_paid_price,
-       CASE WHEN isfinite(t.corr_price_rating_paid) THEN t.corr_price_rating_paid END AS corr_price_rating_paid
+       t.corr_price_rating_paid
 FROM t LEFT JOIN c ON true LEFT JOIN b ON true"""
