@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # ISO-8601 with the zone offset (``Z`` in a UTC session).
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def wrap_for_export(df: DataFrame, id_col: str | None = "_id", date_cols: Sequence[str] = ()) -> DataFrame:

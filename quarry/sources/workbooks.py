@@ -88,4 +88,22 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, sheet:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
     text = files.mapInPandas(decode, text_schema)
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*[cell_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def cell_value(text: F.Column, dtype: T.DataType) -> F.Column:
+    """Cast cell text to ``dtype``; NULL when it does not parse.
+
+    Spreadsheets store every number as a floating-point value, so an integer
+    column may hold ``1462.0``: whole-valued numbers are accepted for integer
+    types, fractional ones are not.
+    """
+    direct = text.try_cast(dtype)
+    if not isinstance(dtype, _INTEGRAL):
+        return direct
+    as_decimal = text.try_cast("decimal(38,10)")
+    whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast(dtype))
+    return F.coalesce(direct, whole)

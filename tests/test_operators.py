@@ -104,7 +104,7 @@ def test_documents_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "docs")
     write_documents(df, path, date_cols=["ts"])
     text = spark.read.text(path).first()[0]
-    assert '"$oid":"65a000000000000000000001"' in text and '"$date":"2024-05-06T07:08:09.000Z"' in text
+    assert '"$oid":"65a000000000000000000001"' in text and '"$date":"2024-05-06T07:08:09.000000Z"' in text
     back = read_documents(spark, path, schema, date_cols=["ts"])
     assert back.collect() == df.collect()
     assert flatten_dotted(back).columns == ["_id", "ts", "doc.a"]
@@ -129,12 +129,14 @@ def _tiny_xlsx(rows: list[list[str]]) -> bytes:
 def test_read_workbooks(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "books")
     os.makedirs(folder)
-    for i, rows in enumerate([[["App", "Rating"], ["a", "4.5"], ["b", "oops"]], [["Rating", "App"], ["3", "c"]]]):
+    for i, rows in enumerate([[["App", "Rating", "Reviews"], ["a", "4.5", "12.0"], ["b", "oops", "7.5"]],
+                              [["Rating", "App", "Reviews"], ["3", "c", "40"]]]):
         with open(os.path.join(folder, f"b{i}.xlsx"), "wb") as fh:
             fh.write(_tiny_xlsx(rows))
-    schema = T.StructType([T.StructField("App", T.StringType()), T.StructField("Rating", T.DoubleType())])
+    schema = T.StructType([T.StructField("App", T.StringType()), T.StructField("Rating", T.DoubleType()),
+                           T.StructField("Reviews", T.LongType())])
     got = sorted(tuple(r) for r in read_workbooks(spark, folder, schema).collect())
-    assert got == [("a", 4.5), ("b", None), ("c", 3.0)]
+    assert got == [("a", 4.5, 12), ("b", None, None), ("c", 3.0, 40)]
 
 
 def test_jdbc_round_trip_in_process(spark):
