@@ -20,11 +20,13 @@ BASE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "quarry",
+def build_session(master: str | None = "local[*]", app_name: str = "quarry",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for the jobs in this package."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
