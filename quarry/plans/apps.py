@@ -83,10 +83,11 @@ def app_store_report(apps: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFra
     t = F.col("type_norm")
     free, paid = t == "Free", t == "Paid"
     inst = F.col("installs_num")
-    best_ok = paid & (F.col("reviews_num") >= min_reviews) & F.col("rating_num").isNotNull()
+    best_ok = paid & (F.col("reviews_num") >= min_reviews)
     best_row = F.struct(F.col("app").alias("app"), F.col("rating_num").alias("rating"),
                         F.col("reviews_num").alias("reviews"), F.col("price_num").alias("price"))
-    best_order = F.struct(-F.col("rating_num"), -F.col("reviews_num"), F.col("app"))
+    # Greatest rating with NULL last, then most reviews, then the smallest name.
+    best_order = F.struct(F.col("rating_num").isNull(), -F.col("rating_num"), -F.col("reviews_num"), F.col("app"))
     totals = apps.agg(
         F.count("*").alias("total_apps"),
         F.sum(inst).alias("_installs"),
@@ -247,8 +248,8 @@ APP_STORE_REPORT_SQL = _CLEAN + """, t AS (
 c AS (SELECT category_norm, SUM(installs_num) AS ci FROM apps GROUP BY 1
       ORDER BY ci DESC, category_norm ASC NULLS FIRST LIMIT 1),
 b AS (SELECT app, rating_num, reviews_num, price_num FROM apps
-      WHERE type_norm = 'Paid' AND reviews_num >= 1000 AND rating_num IS NOT NULL
-      ORDER BY rating_num DESC, reviews_num DESC, app ASC LIMIT 1)
+      WHERE type_norm = 'Paid' AND reviews_num >= 1000
+      ORDER BY rating_num DESC NULLS LAST, reviews_num DESC, app ASC LIMIT 1)
 SELECT t.total_apps, CAST(t.inst AS DOUBLE) AS total_installs,
        CAST(t.free_apps AS DOUBLE) / CASE WHEN t.total_apps = 0 THEN 1 ELSE t.total_apps END AS free_share_apps,
        CAST(t.free_inst AS DOUBLE) / CASE WHEN t.inst = 0 THEN 1 ELSE t.inst END AS free_share_installs,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import apps, trips
 from tests.compare import assert_matches_sql
@@ -66,3 +68,23 @@ def test_reports_write_all_tables(spark, small_dir, scratch_dir):
     assert spark.read.parquet(scratch_dir + "/trips/trip_report").count() == 1
     raw = trips.write_raw_trip_report(read_table(spark, small_dir, "ride_trips"), scratch_dir + "/raw")
     assert set(raw) >= {"trip_report_raw", "top_fares_raw"}
+
+
+def test_highest_fare_and_best_paid_app_put_nulls_last(spark):
+    # Made-up trips whose fares are all missing, and paid apps with and without ratings.
+    rows = [("T2", None), ("T1", None)]
+    raw = spark.createDataFrame(
+        [(t, dt.datetime(2024, 1, 1), None, "a", "b", "X", f, "Cash") for t, f in rows],
+        "trip_id string, pickup_at timestamp_ntz, drop_at timestamp_ntz, pickup_location string, "
+        "drop_location string, city string, fare_amount double, payment_type string")
+    report = trips.trip_report(trips.clean_trips(raw)).first()
+    assert report["highest_fare_trip_id"] == "T1" and report["highest_fare"] is None
+    listings = spark.createDataFrame(
+        [("Z", "Tools", None, 5000, "Paid", 2.0), ("A", "Tools", None, 3000, "Paid", 1.0),
+         ("M", "Tools", 4.0, 1000, "Paid", 3.0)],
+        "app string, category_norm string, rating_num double, reviews_num long, type_norm string, price_num double"
+    ).withColumn("installs_num", F.lit(10).cast("long"))
+    best = apps.app_store_report(listings).first()
+    assert best["best_paid_app"] == "M"
+    unrated = apps.app_store_report(listings.where("app <> 'M'")).first()
+    assert unrated["best_paid_app"] == "Z"
