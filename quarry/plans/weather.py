@@ -26,11 +26,22 @@ FETCH_ORDER = ["fetched_at", "fetch_id"]
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
-    """Payloads with the parsed body ``p`` and the ``ok`` success flag."""
+    """Payloads with the parsed body ``p`` and the ``ok`` success flag.
+
+    A table already holding ``p`` and ``ok`` (see ``write_parsed_payloads``) is
+    used as it is, so the JSON text is parsed once, not by every job.
+    """
+    if "p" in payloads.columns and "ok" in payloads.columns:
+        return payloads
     return (payloads.withColumn("p", parse_payload("body"))
             .withColumn("ok", is_successful("http_status", "p")))
 
 
+def write_parsed_payloads(payloads: DataFrame, path: str) -> None:
+    """Store the payload log with its parsed body as typed, nested Parquet for the weather jobs."""
+    parsed(payloads).write.mode("overwrite").parquet(path)
+
+
 def successful(payloads: DataFrame) -> DataFrame:
     """Successful payloads, with the parsed body in ``p``."""
     return parsed(payloads).where(F.col("ok"))

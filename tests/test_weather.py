@@ -60,3 +60,17 @@ def test_till_month_keys_do_not_depend_on_session_time_zone(spark, small_dir):
                            ordered=True)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_jobs_accept_a_parsed_payload_table(spark, small_dir, scratch_dir):
+    from quarry.sources.tables import read_table
+
+    raw = read_table(spark, small_dir, "weather_payloads")
+    path = scratch_dir + "/parsed"
+    weather.write_parsed_payloads(raw, path)
+    stored = spark.read.parquet(path)
+    from tests.compare import assert_same_rows, spark_rows
+
+    for fn in (weather.ingest_weather_observations, weather.latest_weather_per_city, weather.weather_fetch_audit,
+               weather.daily_weather_append):
+        assert_same_rows(spark_rows(fn(stored)), spark_rows(fn(raw)))
