@@ -40,3 +40,22 @@ def test_job_matches_sql_on_odd_rows(spark, job, sql, ordered):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_matches_sql(job(spark, odd), duck(odd), sql, ordered=ordered)
+
+
+def test_approx_median_fill_is_within_one_percent_of_rank(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.tables import read_table
+
+    pos = read_table(spark, small_dir, "pos_sales")
+    filled = sales.approx_median_price_fill(pos)
+    assert filled.count() == pos.count() and filled.where(F.col("price").isNull()).count() == 0
+    nulls = pos.where(F.col("price").isNull()).select("sale_id").limit(1).collect()
+    fill = filled.join(spark.createDataFrame(nulls, "sale_id long"), "sale_id").first()["price"]
+    n = pos.where(F.col("price").isNotNull()).count()
+    below = pos.where(F.col("price") < fill).count()
+    above = pos.where(F.col("price") > fill).count()
+    assert below <= 0.51 * n and above <= 0.51 * n
+    # Every other value is unchanged: the filled table equals the input with NULL prices replaced by the fill.
+    expected = pos.withColumn("price", F.coalesce("price", F.lit(fill)))
+    assert expected.exceptAll(filled).count() == 0 and filled.exceptAll(expected).count() == 0
