@@ -130,6 +130,14 @@ def customer_city_revenue(pos: DataFrame, customers: DataFrame) -> DataFrame:
                                           exact_sum(line_amount()).alias("revenue"))
 
 
+def hourly_sales_profile(pos: DataFrame) -> DataFrame:
+    """Lines and revenue of valid lines per weekday (Monday = 0) and hour of the till's local time."""
+    lines = valid_lines(pos)
+    return (lines.groupBy(F.weekday(F.to_date("sold_ts")).alias("weekday"), F.hour("sold_ts").alias("hour"))
+            .agg(F.count("*").alias("lines"), exact_sum(line_amount()).alias("revenue"))
+            .orderBy("weekday", "hour"))
+
+
 # ---------------------------------------------------------------------------
 # Data-quality reports
 
@@ -377,6 +385,10 @@ def category_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return category_monthly_sales(read_table(spark, root, "pos_sales"), read_table(spark, root, "products"))
 
 
+def hourly_sales_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_sales_profile(read_table(spark, root, "pos_sales"))
+
+
 def duplicate_sale_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_sale_ids(read_table(spark, root, "pos_sales"))
 
@@ -547,3 +559,9 @@ f AS (
   FROM pos_sales)
 SELECT DISTINCT * FROM f WHERE price > 0 AND quantity > 0
 """
+
+HOURLY_SALES_PROFILE_SQL = "WITH " + VALID_TILL_LINES_CTE + r"""
+SELECT CAST(isodow(sold_ts) - 1 AS INTEGER) AS weekday, CAST(hour(sold_ts) AS INTEGER) AS hour, COUNT(*) AS lines,
+       CAST(SUM(CAST(quantity * price AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+FROM timed GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -179,6 +179,22 @@ def tracked_cities(payloads: DataFrame) -> DataFrame:
             .where(F.col("city_key").isNotNull()).distinct().orderBy("city_key"))
 
 
+def stale_weather_cities(payloads: DataFrame, max_age_hours: float = 6.0) -> DataFrame:
+    """Cities whose newest successful report is more than ``max_age_hours`` behind the log's latest fetch.
+
+    The reference point is the newest fetch of any kind in the log, not the
+    wall clock, so the report is reproducible for a given log.
+    """
+    latest_us = payloads.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    per_city = (successful(payloads).groupBy(city_key("requested_key").alias("city_key"))
+                .agg(F.max("fetched_at").alias("last_fetched_at")))
+    if latest_us is None:
+        return per_city.withColumn("hours_behind", F.lit(None).cast("double")).limit(0)
+    behind = (F.lit(latest_us) - F.unix_micros("last_fetched_at")).cast("double") / F.lit(3.6e9)
+    return (per_city.withColumn("hours_behind", behind).where(F.col("hours_behind") > max_age_hours)
+            .orderBy(F.col("hours_behind").desc(), F.col("city_key").asc_nulls_last()))
+
+
 # ---------------------------------------------------------------------------
 # Locations and reports
 
@@ -282,6 +298,10 @@ def collect_weather_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return collect_weather_reports(_payloads(spark, root), _locations(spark, root))
 
 
+def stale_weather_cities_job(spark: SparkSession, root: str) -> DataFrame:
+    return stale_weather_cities(_payloads(spark, root))
+
+
 def locations_without_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return locations_without_reports(_locations(spark, root), _payloads(spark, root))
 
@@ -393,3 +413,11 @@ FROM ok JOIN keys ON ok.city_key = keys.k"""
 LOCATIONS_WITHOUT_REPORTS_SQL = "WITH " + LOCATIONS_CTE + ", " + SUCCESSFUL_PAYLOADS_CTE + """
 SELECT city_name, latitude, longitude FROM locations
 WHERE lower(trim(city_name)) NOT IN (SELECT city_key FROM ok WHERE city_key IS NOT NULL)"""
+
+STALE_WEATHER_CITIES_SQL = "WITH " + SUCCESSFUL_PAYLOADS_CTE + """,
+per_city AS (SELECT city_key, max(fetched_at) AS last_fetched_at FROM ok GROUP BY 1),
+behind AS (SELECT city_key, last_fetched_at,
+                  CAST(epoch_us((SELECT max(fetched_at) FROM weather_payloads)) - epoch_us(last_fetched_at) AS DOUBLE)
+                    / CAST(3600000000 AS DOUBLE) AS hours_behind
+           FROM per_city)
+SELECT * FROM behind WHERE hours_behind > 6.0 ORDER BY hours_behind DESC, city_key ASC NULLS LAST"""

@@ -59,3 +59,14 @@ def test_approx_median_fill_is_within_one_percent_of_rank(spark, small_dir):
     # Every other value is unchanged: the filled table equals the input with NULL prices replaced by the fill.
     expected = pos.withColumn("price", F.coalesce("price", F.lit(fill)))
     assert expected.exceptAll(filled).count() == 0 and filled.exceptAll(expected).count() == 0
+
+
+def test_hourly_profile_matches_sql(spark, small_dir):
+    from tests.conftest import DATA_DIR
+    import os
+
+    assert_matches_sql(sales.hourly_sales_profile_job(spark, small_dir), duck(small_dir),
+                       sales.HOURLY_SALES_PROFILE_SQL, ordered=True)
+    odd = os.path.join(DATA_DIR, "odd")
+    assert_matches_sql(sales.hourly_sales_profile_job(spark, odd), duck(odd), sales.HOURLY_SALES_PROFILE_SQL,
+                       ordered=True)

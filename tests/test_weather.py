@@ -74,3 +74,11 @@ def test_jobs_accept_a_parsed_payload_table(spark, small_dir, scratch_dir):
     for fn in (weather.ingest_weather_observations, weather.latest_weather_per_city, weather.weather_fetch_audit,
                weather.daily_weather_append):
         assert_same_rows(spark_rows(fn(stored)), spark_rows(fn(raw)))
+
+
+@pytest.mark.parametrize("job,sql", [(weather.stale_weather_cities_job, weather.STALE_WEATHER_CITIES_SQL)],
+                         ids=["stale"])
+def test_stale_cities_match_sql(spark, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), duck(small_dir), sql, ordered=True)
+    odd = os.path.join(DATA_DIR, "odd")
+    assert_matches_sql(job(spark, odd), duck(odd), sql, ordered=True)
