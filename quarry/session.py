@@ -77,3 +77,33 @@ def materialize(df):
             return df
         spark.sparkContext.setCheckpointDir(path)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by executors' Python workers (``addPyFile`` of a zip).
+
+    Needed by jobs that run Python on executors (``mapInPandas``: workbook
+    decoding, API fetching) when the package is not installed on the cluster;
+    equivalent to ``spark-submit --py-files``.  Defaults to this package.
+    Done once per Spark context and package.
+    """
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="quarry-pyfiles-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
