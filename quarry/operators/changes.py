@@ -45,7 +45,6 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
     """
     latest = dedupe_keep_first(incoming, keys, order_by, last=True)
     supplied = [c for c in incoming.columns if c not in keys]
-    kept = [c for c in target.columns if c not in keys and c not in supplied]
     t = target.alias("t")
     n = latest.withColumn("_in", F.lit(True)).alias("n")
     joined = t.join(n, list(keys), "full_outer")
@@ -58,7 +57,6 @@ def upsert(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
         else:
             cols.append(F.col(f"t.{c}").alias(c))
     extra = [F.col(f"n.{c}").alias(c) for c in supplied if c not in target.columns]
-    del kept
     return joined.select(*cols, *extra)
 
 
