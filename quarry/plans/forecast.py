@@ -106,14 +106,14 @@ def load_model(path: str) -> PipelineModel:
 
 
 # ---------------------------------------------------------------------------
-# Jobs.  The fitted model is kept per session and data folder, so the three
-# model jobs of one run share a single fit.
+# Jobs.  The fitted model is kept per Spark application and data folder, so
+# the three model jobs of one run share a single fit.
 
-_FITTED: dict[tuple[int, str], PipelineModel] = {}
+_FITTED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def _fitted(spark: SparkSession, root: str, split: DataFrame) -> PipelineModel:
-    key = (id(spark), root)
+    key = (spark.sparkContext.applicationId, root)
     if key not in _FITTED:
         _FITTED[key] = fit_on_train(split)
     return _FITTED[key]
