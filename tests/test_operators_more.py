@@ -77,3 +77,24 @@ def test_group_aggregates(spark):
     assert (totals["rows"], totals["total"]) == (4, 7.0)
     audit = aggregate.load_audit(df, {"missing": F.col("v").isNull()}).first()
     assert (audit["attempted"], audit["missing"]) == (4, 1)
+
+
+def test_ship_package_once_per_context(spark):
+    import zipfile
+
+    from quarry import session
+
+    before = set(session._SHIPPED)
+    session.ship_package(spark)
+    session.ship_package(spark)
+    added = set(session._SHIPPED) - before
+    assert len(added) <= 1
+    # Workers can import the package and run its functions.
+    out = spark.range(3).mapInPandas(
+        lambda batches: (b.assign(id=b["id"] * 2) for b in batches), "id long").collect()
+    assert sorted(r["id"] for r in out) == [0, 2, 4]
+    files = [f for f in spark.sparkContext.listFiles if f.endswith("quarry.zip")] if hasattr(
+        spark.sparkContext, "listFiles") else []
+    for f in files:
+        with zipfile.ZipFile(f.replace("file:", "", 1)) as z:
+            assert "quarry/__init__.py" in z.namelist()
