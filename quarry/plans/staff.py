@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import exact_avg, exact_sum
 from quarry.functions.text import DEPARTMENT_SYNONYMS, canonicalize, valid_email
 from quarry.operators.changes import assign_ids, changed_rows, delete_by_key, update_by_key
 from quarry.operators.clean import dedupe_rows, replace_invalid_with_median
@@ -50,6 +51,18 @@ def clean_employees(staff: DataFrame, email: str = DEFAULT_EMAIL, synonyms=DEPAR
     return out.select(*staff.columns)
 
 
+def department_pay_summary(cleaned: DataFrame) -> DataFrame:
+    """Per canonical department label of cleaned employees: headcount, total, mean, min and max salary.
+
+    NULL department is a group; sorted by headcount descending, then label.
+    """
+    return (cleaned.groupBy("department")
+            .agg(F.count_distinct("emp_id").alias("headcount"), exact_sum("salary").alias("total_salary"),
+                 exact_avg("salary").alias("avg_salary"), F.min("salary").alias("min_salary"),
+                 F.max("salary").alias("max_salary"))
+            .orderBy(F.col("headcount").desc(), F.col("department").asc_nulls_last()))
+
+
 def distinct_employees(staff: DataFrame) -> DataFrame:
     """Employees once each (repeated export rows are identical copies)."""
     return dedupe_rows(staff)
@@ -185,6 +198,10 @@ def clean_employees_job(spark: SparkSession, root: str) -> DataFrame:
     return clean_employees(read_table(spark, root, "staff_records"))
 
 
+def department_pay_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return department_pay_summary(clean_employees(read_table(spark, root, "staff_records")))
+
+
 def employee_directory_job(spark: SparkSession, root: str) -> DataFrame:
     return employee_directory(read_table(spark, root, "staff_records"), read_table(spark, root, "job_roles"),
                               departments_frame(spark))
@@ -297,3 +314,10 @@ t AS (
   FROM e LEFT JOIN job_roles r ON e.role_id = r.role_id)
 SELECT * FROM t WHERE bad_role OR bad_department
 """
+
+DEPARTMENT_PAY_SUMMARY_SQL = "WITH cleaned AS (" + CLEAN_EMPLOYEES_SQL + """)
+SELECT department, COUNT(DISTINCT emp_id) AS headcount,
+       CAST(SUM(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) AS total_salary,
+       CAST(SUM(CAST(salary AS DECIMAL(38,6))) AS DOUBLE) / COUNT(salary) AS avg_salary,
+       min(salary) AS min_salary, max(salary) AS max_salary
+FROM cleaned GROUP BY department ORDER BY headcount DESC, department ASC NULLS LAST"""

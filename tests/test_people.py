@@ -127,3 +127,11 @@ def test_batch_mode_loads_nothing_when_a_row_is_bad(spark, small_dir):
     assert loaded.count() == 0 and rejected.count() == 1
     loaded, rejected = validated_load(None, df, [Rule("name_present", F.col("name").isNotNull())], mode="row")
     assert loaded.count() == 1
+
+
+def test_department_pay_summary_matches_sql(spark, small_dir):
+    assert_matches_sql(staff.department_pay_summary_job(spark, small_dir), duck(small_dir),
+                       staff.DEPARTMENT_PAY_SUMMARY_SQL, ordered=True)
+    odd = os.path.join(DATA_DIR, "odd")
+    assert_matches_sql(staff.department_pay_summary_job(spark, odd), duck(odd), staff.DEPARTMENT_PAY_SUMMARY_SQL,
+                       ordered=True)
