@@ -98,3 +98,16 @@ def test_ship_package_once_per_context(spark):
     for f in files:
         with zipfile.ZipFile(f.replace("file:", "", 1)) as z:
             assert "quarry/__init__.py" in z.namelist()
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny_dir, scratch_dir, capsys):
+    from quarry.__main__ import job_names
+
+    names = job_names()
+    assert "sales.monthly_revenue" in names and "weather.ingest_weather_observations" in names
+    from quarry.plans import sales
+
+    out = os.path.join(scratch_dir, "monthly")
+    fn = getattr(sales, "monthly_revenue_job")
+    fn(spark, tiny_dir).write.mode("overwrite").option("header", True).format("csv").save(out)
+    assert spark.read.option("header", True).csv(out).count() == sales.monthly_revenue_job(spark, tiny_dir).count()
