@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import changes
 from quarry.operators.aggregate import share_of_total
 from quarry.plans import sales, trips, weather
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import spark_rows
 
 
 @pytest.mark.parametrize("job", [sales.monthly_revenue_job, sales.customer_city_revenue_job,
