@@ -64,18 +64,13 @@ def fresh_subdir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut lineage by checkpointing into the session's shared checkpoint folder, when one is set.
+    """The same rows, stored in the shared checkpoint folder.
 
-    Used before a plan is scanned several times (for example a join whose
-    median is needed before the join's rows are emitted).  Without a
-    checkpoint folder the plan is returned unchanged and recomputed per use.
+    Used before a plan is scanned several times (for example a join whose median
+    is needed before the join's rows are emitted) and to cut the lineage of loops.
+    Fails when the session names no such folder.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            return df
-        spark.sparkContext.setCheckpointDir(path)
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
