@@ -50,7 +50,7 @@ def search_by_pivots(k: int) -> vector_blocks.Search:
     """Search one block for each query's ``k`` largest inner products of whole-numbered vectors."""
 
     def search(q_ids, q, c_ids, c):
-        pivots = c[:_PIVOTS]  # blocks are dealt by hash, so these are a random choice
+        pivots = c[:_PIVOTS]  # rows are dealt to blocks in turn, so these are spread over the table
         q_far, c_far = _distances(q, pivots), _distances(c, pivots)
         q_square, c_square = (q ** 2).sum(axis=1), (c ** 2).sum(axis=1)
         # Room for rounding in the distances.

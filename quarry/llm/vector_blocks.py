@@ -57,14 +57,14 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search,
                   query_block: int = 2048, candidate_block: int = 16384) -> DataFrame:
     """Each query's ``k`` highest scores over all rows but its own, ties to the smaller vec_id.
 
-    Queries go to blocks by a hash of their id, and every candidate block is read once
-    for each query block.  Vectors of different lengths are not compared.
+    Rows are dealt to blocks in turn, and every candidate block is read once for each
+    query block.  Vectors of different lengths are not compared.
     """
     rows = vectors.withColumn("_query", is_query)
     count = vectors.count()
     spread = max(1, -(-count // candidate_block))
     groups = max(1, -(-rows.where("_query").count() // query_block))
-    cut = lambda df, n, most: _blocks(df.select("vec_id", "embedding").repartition(n, F.xxhash64("vec_id")), most)
+    cut = lambda df, n, most: _blocks(df.select("vec_id", "embedding").repartition(n), most)
     queries = cut(rows.where("_query"), groups, 2 * query_block).withColumn("group", F.monotonically_increasing_id())
     queries = queries.select("group", "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     candidates = cut(rows, spread, 2 * candidate_block)
