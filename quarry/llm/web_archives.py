@@ -64,9 +64,23 @@ def read_records(stream: io.BufferedIOBase) -> Iterator[dict]:
                "payload_digest": headers["warc-payload-digest"].rpartition(":")[2], "refers_to": page("warc-refers-to")}
 
 
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Sorted pages, each with the page that it repeats, if a mark before it names one."""
+    mark = None
+    for batch in batches:
+        for part in range(0, batch.num_rows, 256):
+            for row in batch.slice(part, 256).to_pylist():
+                if row["payload"] is None:
+                    mark = row
+                    continue
+                if mark and (mark["page_id"], mark["digest"]) == (row["page_id"], row["digest"]):
+                    row |= {"first": mark["first"], "payload": None}
+                yield row
+
+
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
     """Write rows sorted by shard; start another file for each shard and whenever one is full."""
-    rows = (row for batch in batches for part in range(0, batch.num_rows, 256) for row in batch.slice(part, 256).to_pylist())
+    rows = _pages(batches)
     row = next(rows, None)
     shard, number = None, 0
     while row:
@@ -106,13 +120,15 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 32 << 20, f
 
     known = pages.select(F.col("page_id").cast("long"), "url", content.alias("payload")).select(
         "*", F.sha2("payload", 256).alias("digest"), F.length("payload").cast("long").alias("size"), slot.alias("bin"))
-    firsts = (known.where(F.col("size") >= least_revisit).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages"))
-    revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    records = (known.join(firsts, "digest", "left").join(shards, "bin")
-               .select("shard", "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"), "size", "digest", "first"))
+    keys = known.select("bin", "page_id", "digest", "size").where(F.col("size") >= least_revisit)
+    firsts = (keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))
+              .where("pages > 1").select(F.col("digest").alias("_digest"), "first"))
+    # A mark travels to its page's shard and sorts just before it, so payloads are shuffled once.
+    marks = (keys.join(firsts, F.col("digest") == F.col("_digest")).where(~F.col("page_id").eqNullSafe(F.col("first")))
+             .select("bin", "page_id", "digest", "first"))
+    records = known.unionByName(marks, allowMissingColumns=True).join(shards, "bin").drop("bin")
     manifest = f"{folder}/manifest"
-    (records.repartition("shard").sortWithinPartitions("shard", "page_id", "digest")
+    (records.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.col("first").isNull())
      .mapInArrow(lambda batches: _write_shards(batches, folder, file_bytes, date), _MANIFEST).write.parquet(manifest))
     return pages.sparkSession.read.schema(_MANIFEST).parquet(manifest)
 
