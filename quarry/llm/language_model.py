@@ -214,7 +214,7 @@ def train_weights(docs: DataFrame, words: Words, rounds: int = 12, prior: float
 
     seen = materialize(_summed_cells(docs, _CONTEXTS * _CONTEXTS * _CLASSES, follow)
                        .select(F.floor(F.col("cell") / _CLASSES).alias("context"), (F.col("cell") % _CLASSES).alias("own"), "count")
-                       .repartition(4, "context"))
+                       .repartition(4))
     first = (seen.groupBy(F.floor(F.col("context") / _CONTEXTS).alias("last"), "own").agg(F.sum("count").alias("count")).toPandas())
     pairs = np.zeros((_CONTEXTS, _CLASSES))
     pairs[first["last"].to_numpy(np.int64), first["own"].to_numpy(np.int64)] = first["count"]
@@ -244,7 +244,7 @@ def train_weights(docs: DataFrame, words: Words, rounds: int = 12, prior: float
 
     for _ in range(rounds):
         sums = sum(np.frombuffer(row["sums"], np.float32).astype(np.float64)
-                   for row in seen.mapInPandas(gradient(weights), "sums binary").toLocalIterator())
+                   for row in seen.mapInPandas(gradient(weights), "sums binary").collect())
         if np.isscalar(sums):
             break
         at = 0

@@ -39,11 +39,11 @@ def capped_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
 def solve_multipliers(cells: DataFrame, targets: DataFrame, most: float = 3.0) -> DataFrame:
     """``source`` and ``multiplier`` under which the rates meet each target.
 
-    ``cells`` has the words of each source and prior, ``targets`` a target for each
-    source.  Every step sums rates and their slope per source, then moves all
+    ``cells`` has the words of each source and prior, ``targets`` the size and target of
+    each source; the first guess is right for equal priors.  Every step sums rates and their slope per source, then moves all
     multipliers by Newton's rule, or halves the bracket where that rule would leave it.
     """
-    state = materialize(targets.select("source", "target", F.lit(0.0).alias("multiplier"),
+    state = materialize(targets.select("source", "target", F.coalesce(F.ln(F.try_divide("target", "source_size")), F.lit(0.0)).alias("multiplier"),
                                                F.lit(-50.0).alias("low"), F.lit(50.0).alias("high"), F.lit(False).alias("done")))
     grown = F.col("prior") * F.exp("multiplier")
     for _ in range(_STEPS):
