@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = (_with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        larger = larger.where("a != b").distinct()
+        larger = larger.where("a != b")
         down = _with_least(larger, own=False)
         links = materialize(down.select("a", F.col("least").alias("b"))
                             .unionByName(down.select(F.col("b").alias("a"), F.col("least").alias("b")))
