@@ -68,7 +68,7 @@ def _whole_copies(cells: DataFrame, most: float) -> DataFrame:
     """Give each cell (source, size, prior) a whole number of ``copies`` so that sources come near their targets.
 
     Copies follow the running sum of rates from the largest documents down, which
-    leaves at most half of one such document over or under; single copies of ever
+    leaves at most half of one such document over or under; copies of ever
     smaller documents then close the gap.
     """
     source = Window.partitionBy("source")
@@ -79,13 +79,13 @@ def _whole_copies(cells: DataFrame, most: float) -> DataFrame:
                                            (most * F.col("documents")).cast("long"))))
     for _ in range(4):
         gap = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(source)
-        fits = (F.col("size") > 0) & (F.col("size") <= F.abs("_gap")) & F.when(
-            F.col("_gap") > 0, F.col("copies") < F.floor(F.lit(most)) * F.col("documents")).otherwise(F.col("copies") > 0)
+        room = F.when(F.col("_gap") > 0, F.floor(F.lit(most)) * F.col("documents") - F.col("copies")).otherwise(F.col("copies"))
+        fits = (F.col("size") > 0) & (F.col("size") <= F.abs("_gap")) & (F.col("_room") > 0)
         chosen = F.max(F.when(fits, F.struct("size", "prior"))).over(source)
-        cells = (cells.withColumn("_gap", gap).withColumn("_chosen", chosen)
-                 .withColumn("copies", F.col("copies") + F.when(F.col("_chosen") == F.struct("size", "prior"),
-                                                               F.signum("_gap").cast("long")).otherwise(0)))
-    return cells.drop("_sum", "_gap", "_chosen")
+        moved = F.least(F.floor(F.abs("_gap") / F.col("size")), F.col("_room")) * F.signum("_gap").cast("long")
+        cells = (cells.withColumn("_gap", gap).withColumn("_room", room).withColumn("_chosen", chosen)
+                 .withColumn("copies", F.col("copies") + F.when(F.col("_chosen") == F.struct("size", "prior"), moved).otherwise(0)))
+    return cells.drop("_sum", "_gap", "_room", "_chosen")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, most: int = 3, prior: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 _ODD_SPACE = r" [\s\x{0B}\x{85}\p{Z}]| $"
 _SLICE_BYTES = 4 << 20
 # Words a worker remembers; beyond it starts afresh.  Bounds memory, not results.
-_REMEMBERED = 1_200_000
+_REMEMBERED = 800_000
 
 
 def default_tokenizer() -> str:
