@@ -13,6 +13,10 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A decimal number in plain or exponent form; casts alone would also take ``NaN``, ``Infinity`` and ``1f``.
+NUMBER_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_count(c: Column | str) -> Column:
     """``10,000+`` -> 10000: drop every ``+`` and comma, read a whole number, else NULL."""
     return F.regexp_replace(_c(c), r"[+,]", "").try_cast("bigint")
@@ -20,7 +24,7 @@ def parse_count(c: Column | str) -> Column:
 
 def parse_price(c: Column | str) -> Column:
     """``$4.99`` -> 4.99: drop one leading ``$``, read a decimal number, else NULL."""
-    return F.regexp_replace(_c(c), r"^\$", "").try_cast("double")
+    return parse_double(F.regexp_replace(_c(c), r"^\$", ""))
 
 
 # Exact shape of ``yyyy-MM-dd HH:mm:ss`` text.
@@ -48,7 +52,7 @@ def parse_timestamp(c: Column | str, fmt: str = TILL_TIME_FORMAT) -> Column:
 
 def parse_double(c: Column | str) -> Column:
     """Read text as a double; NULL when it is not a number."""
-    return _c(c).try_cast("double")
+    return F.when(_c(c).rlike(NUMBER_SHAPE), _c(c).try_cast("double"))
 
 
 def is_whole(c: Column | str) -> Column:

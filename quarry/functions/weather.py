@@ -47,10 +47,12 @@ def _c(c: Column | str) -> Column:
 def parse_payload(body: Column | str) -> Column:
     """Parse payload text into the PAYLOAD struct.
 
-    Malformed or truncated text gives a struct whose fields are all NULL; a
-    field of the wrong type (say, a text ``id``) is NULL on its own.
+    Text that is not one JSON object from start to end gives NULL; a field of
+    the wrong type (say, a text ``id``) is NULL on its own.
     """
-    return F.from_json(_c(body), PAYLOAD)
+    # As an array's only element the object must end where the text does.
+    parsed = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), T.ArrayType(PAYLOAD))
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def is_successful(status: Column | str, payload: Column | str) -> Column:

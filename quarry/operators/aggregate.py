@@ -65,14 +65,15 @@ def share_of_total(df: DataFrame, key: str, weight: str | None = None, out: str
 
 
 def guarded_corr(x: Column | str, y: Column | str, min_pairs: int = 3) -> Column:
-    """Pearson correlation over rows where both are non-NULL (an aggregate Column).
+    """Pearson correlation over rows where both are finite numbers (an aggregate Column).
 
     Computed from exact decimal sums of x, y, x*x, y*y and x*y, so the result
     does not depend on partitioning or task order.  NULL with fewer than
     ``min_pairs`` pairs or when either side is constant (zero variance).
     """
     x, y = _c(x), _c(y)
-    both = x.isNotNull() & y.isNotNull()
+    limit = F.lit(float("inf"))  # NaN sorts above it
+    both = (F.abs(x.cast("double")) < limit) & (F.abs(y.cast("double")) < limit)
     xs, ys = F.when(both, x), F.when(both, y)
     n = F.count(F.when(both, F.lit(1))).cast("double")
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.clean import dedupe_keep_first
+from quarry.session import materialize
 
 
 def _c(c: Column | str) -> Column:
@@ -123,15 +124,17 @@ def assign_ids(incoming: DataFrame, order_by: Sequence[str], start_after: int, o
     """Consecutive ids ``start_after + 1, + 2, ...`` in ``order_by`` order, without a single-task window.
 
     Rows are range-partitioned and sorted by ``order_by`` (which must be a
-    total order); each row's id is its partition's offset (the sizes of
-    earlier partitions, a tiny per-partition table) plus its position in the
-    partition.  Position comes from ``monotonically_increasing_id``, whose low
-    33 bits count rows within a partition.
+    total order) and stored once in the shared checkpoint folder, so that sizes
+    and positions come from the same partitions.  Each row's id is its
+    partition's offset (the sizes of earlier partitions, a tiny per-partition
+    table) plus its position in the partition.  Position comes from
+    ``monotonically_increasing_id``, whose low 33 bits count rows within a partition.
     """
     n = partitions or incoming.sparkSession.sparkContext.defaultParallelism
-    ranged = (incoming.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    ranged = materialize(
+        incoming.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
     sizes = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_pid", "_off")

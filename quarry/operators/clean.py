@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.parse import parse_double
 from quarry.operators.median import exact_median
 
 
@@ -120,11 +121,12 @@ def cast_all_or_nothing(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     The check is one aggregate over the input whose single flag decides the
     result: all rows when no value failed, none otherwise.
     """
+    read = {c: parse_double(c) if t == "double" else F.col(c).try_cast(t) for c, t in types.items()}
     failed = F.lit(False)
-    for c, t in types.items():
-        failed = failed | (F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
+    for c, value in read.items():
+        failed = failed | (F.col(c).isNotNull() & value.isNull())
     any_failed = df.agg(F.max(failed.cast("int"))).first()[0]
-    casted = df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+    casted = df.withColumns(read)
     return casted.where(F.lit(not any_failed))
 
 

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from quarry.functions.time import weekday
 from quarry.plans.retail import (FEATURES, GOLD_KEYS, HORIZON, LAGS, N_LAGS, SERIES, forecast_start, gold_job,
                                  last_gold_date, retail_lag_features, time_split)
+from quarry.session import fresh_subdir, materialize
 
 # Floor of the denominator of the absolute percentage error (machine epsilon).
 EPSILON = 2.220446049250313e-16
 
+# Training rows that one task passes over quickly.
+_ROWS_A_TASK = 50_000
+
 
 def demand_pipeline(n_trees: int = 200, learning_rate: float = 0.1, depth: int = 3, seed: int = 42,
                     features=FEATURES) -> Pipeline:
@@ -30,8 +34,13 @@ def demand_pipeline(n_trees: int = 200, learning_rate: float = 0.1, depth: int =
 
 
 def train_demand_model(train: DataFrame, **params) -> PipelineModel:
-    """Fit the global model on training rows (target ``qty``)."""
-    data = train.withColumn("label", F.col("qty").cast("double")).persist()
+    """Fit the global model on training rows (target ``qty``).
+
+    Trees take hundreds of passes over the rows, so small tables go to few partitions.
+    """
+    data = train.withColumn("label", F.col("qty").cast("double"))
+    data = materialize(data)
+    data = data.coalesce(max(1, data.count() // _ROWS_A_TASK)).persist()
     try:
         return demand_pipeline(**params).fit(data)
     finally:
@@ -106,30 +115,26 @@ def load_model(path: str) -> PipelineModel:
 
 
 # ---------------------------------------------------------------------------
-# Jobs.  The fitted model is kept per Spark application and data folder, so
-# the three model jobs of one run share a single fit.
-
-_FITTED: dict[tuple[str, str], PipelineModel] = {}
+# Jobs.  Each fits its model and saves it in the shared folder.
 
 
-def _fitted(spark: SparkSession, root: str, split: DataFrame) -> PipelineModel:
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _FITTED:
-        _FITTED[key] = fit_on_train(split)
-    return _FITTED[key]
+def _fitted(spark: SparkSession, split: DataFrame) -> PipelineModel:
+    path = fresh_subdir(spark, "demand-model")
+    persist_model(fit_on_train(split), path)
+    return load_model(path)
 
 
 def demand_holdout_predictions_job(spark: SparkSession, root: str) -> DataFrame:
     split = split_features(gold_job(spark, root))
-    return demand_holdout_predictions(split, _fitted(spark, root, split))
+    return demand_holdout_predictions(split, _fitted(spark, split))
 
 
 def demand_model_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     split = split_features(gold_job(spark, root))
-    return demand_model_evaluation(split, _fitted(spark, root, split))
+    return demand_model_evaluation(split, _fitted(spark, split))
 
 
 def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_job(spark, root)
     split = split_features(gold)
-    return recursive_forecast(_fitted(spark, root, split), gold)
+    return recursive_forecast(_fitted(spark, split), gold)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.plans import forecast, hospital, retail, sales, staff, weather
+from quarry.session import materialize
 from quarry.sources.tables import ORDER_FILE, ORDER_ROW, read_table
 
 
@@ -81,13 +82,20 @@ def load_catalog(spark: SparkSession, root: str, table: str, quarantine: str) ->
 
 
 def load_employees(spark: SparkSession, root: str, table: str, quarantine: str, mode: str = "row") -> dict[str, int]:
-    """Append valid employees to the table and quarantine the rest; ``batch`` mode loads nothing on any rejection."""
+    """Append valid employees to the table and quarantine the rest; ``batch`` mode loads nothing on any rejection.
+
+    Employees already in the table are left out, so a repeated load adds nobody.
+    """
     accepted, rejected = staff.employee_batch_load(read_table(spark, root, "staff_records"),
                                                    read_table(spark, root, "job_roles"))
     rejected.write.mode("overwrite").parquet(quarantine)
     n_rejected = spark.read.parquet(quarantine).count()
     if mode == "batch" and n_rejected:
         return {"accepted": 0, "rejected": n_rejected}
+    existing = read_if_exists(spark, table)
+    if existing is not None:
+        accepted = accepted.join(existing.select("emp_id"), "emp_id", "left_anti").select(*accepted.columns)
+    accepted = materialize(accepted)
     accepted.write.mode("append").parquet(table)
     return {"accepted": accepted.count(), "rejected": n_rejected}
 
@@ -189,7 +197,7 @@ def land_fetches(spark: SparkSession, fetched: DataFrame, log: str) -> DataFrame
 
     existing = read_if_exists(spark, log)
     current = existing.agg(F.max("fetch_id")).first()[0] if existing is not None else None
-    rows = fetched.select(F.col("key").alias("requested_key"), "fetched_at", "http_status", "body")
+    rows = materialize(fetched.select(F.col("key").alias("requested_key"), "fetched_at", "http_status", "body"))
     with_ids = assign_ids(rows, ["fetched_at", "requested_key"], current or 0, out="fetch_id")
     with_ids.select("fetch_id", "requested_key", "fetched_at", "http_status", "body").write.mode("append").parquet(log)
     return spark.read.parquet(log)

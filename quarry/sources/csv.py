@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.parse import parse_double
+
 # Text that means "no value" in the CSV exports.
 NA_TOKENS = ("", "NaN", "None")
 
@@ -26,13 +28,19 @@ def read_csv_inferred(spark: SparkSession, path: str, na_tokens: Sequence[str] =
                       date_cols: Sequence[str] = ()) -> DataFrame:
     """Header CSV with inferred types; named columns parsed as dates.
 
-    Inference costs an extra pass over the files; prefer ``read_csv_typed``
-    for large inputs.
+    Missing-value text is blanked first, so it doesn't decide a column's type:
+    whole numbers, numbers, else text.  Costs an extra pass over the files;
+    prefer ``read_csv_typed`` for large inputs.
     """
-    df = (spark.read.option("header", True).option("inferSchema", True).option("nullValue", "NaN")
-          .option("nanValue", "NaN").csv(path))
-    df = _nullify(df, na_tokens)
-    return df.withColumns({c: F.to_date(F.col(c)) for c in date_cols})
+    df = read_csv_strings(spark, path, na_tokens)
+    others = [c for c in df.columns if c not in date_cols]
+    bad = lambda c, value: F.count_if(F.col(c).isNotNull() & value.isNull())
+    row = df.agg(F.lit(0), *[m for c in others for m in (bad(c, F.col(c).try_cast("bigint")), bad(c, parse_double(c)), F.count(c))]).first()
+    types = {}
+    for c, not_whole, not_number, count in zip(others, row[1::3], row[2::3], row[3::3]):
+        if count and not not_number:
+            types[c] = parse_double(c) if not_whole else F.col(c).cast("bigint")
+    return df.withColumns({**types, **{c: F.to_date(F.col(c)) for c in date_cols}})
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

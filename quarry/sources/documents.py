@@ -35,8 +35,11 @@ def write_documents(df: DataFrame, path: str, id_col: str | None = "_id", date_c
 
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType, id_col: str | None = "_id",
-                   date_cols: Sequence[str] = ()) -> DataFrame:
-    """Read a wrapped JSON export into ``schema`` (id as text, dates as timestamps)."""
+                   date_cols: Sequence[str] = (), one_array: bool = False) -> DataFrame:
+    """Read a wrapped JSON export into ``schema`` (id as text, dates as timestamps; bad dates NULL).
+
+    ``one_array`` reads files that hold one JSON array over many lines, each file by one task.
+    """
     fields = []
     for f in schema.fields:
         if f.name == id_col:
@@ -45,12 +48,12 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType, id_col:
             fields.append(T.StructField(f.name, T.StructType([T.StructField("$date", T.StringType())])))
         else:
             fields.append(f)
-    raw = spark.read.schema(T.StructType(fields)).json(path)
+    raw = spark.read.schema(T.StructType(fields)).json(path, multiLine=one_array)
     cols = {}
     if id_col and id_col in schema.fieldNames():
         cols[id_col] = F.col(id_col)["$oid"]
     for c in date_cols:
-        cols[c] = F.to_timestamp(F.col(c)["$date"], ISO_INSTANT)
+        cols[c] = F.col(c)["$date"].try_cast("timestamp")
     return raw.withColumns(cols).select(*schema.fieldNames())
 
 

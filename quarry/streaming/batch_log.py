@@ -30,8 +30,11 @@ def read_log(spark: SparkSession, sink_dir: str, before: int | None = None) -> D
 
 
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream of Parquet files landing in ``landing_dir``, oldest first, with file path and row index."""
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of Parquet files landing in ``landing_dir``, oldest first, with file path and row index.
+
+    A batch takes all files that have landed, unless ``max_files_per_trigger`` limits it.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

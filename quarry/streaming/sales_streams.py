@@ -14,7 +14,7 @@ SALE_COLUMNS = POS_SALES.fieldNames()
 
 
 def sales_dedupe_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = 1):
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Append the first line of every new sale id; later lines of a known id are discarded.
 
     Within a batch the first line is the earliest by (file name, row); across

@@ -35,7 +35,7 @@ def _payloads(df: DataFrame) -> DataFrame:
 
 
 def observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                       trigger: dict | None = None, max_files_per_trigger: int | None = 1,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None,
                        stats_dir: str | None = None):
     """Keep the observation store current: each batch inserts keys not stored by earlier batches.
 
@@ -116,7 +116,7 @@ LATEST_COLUMNS = ["city_id", "city_name", "obs_time", "temp_c", "condition", "la
 
 
 def latest_weather_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = 1):
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Newest successful report per city id, kept in streaming state and emitted as it changes.
 
     Newest: greatest dt, then fetched_at, then fetch_id.  Update mode emits
@@ -154,7 +154,7 @@ def read_latest_weather(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def daily_upsert_stream(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = 1):
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Upsert each batch's flat daily rows on (weather_date, city).
 
     Each batch logs its newest row per key; the table is the newest logged
