@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import tables
@@ -127,7 +127,11 @@ def _summed_cells(docs: DataFrame, size: int, cells) -> DataFrame:
 
 def learn_classes(docs: DataFrame, vocabulary: DataFrame) -> Words:
     """Cluster the most frequent words by their neighbours in ``docs``."""
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(_KNOWN).toPandas()
+    # The lowest count that no more than _KNOWN words reach, so that only those come to the driver.
+    falling = Window.orderBy(F.desc("count"))
+    least = (vocabulary.groupBy("count").agg(F.count(F.lit(1)).alias("words"))
+             .withColumn("upto", F.sum("words").over(falling)).where(F.col("upto") <= _KNOWN).agg(F.min("count")).first()[0])
+    top = vocabulary.where(F.col("count") >= F.lit(least)).toArrow().to_pandas().sort_values(["count", "word"], ascending=[False, True])
     frequent, counts = pa.array(top["word"], pa.large_string()), top["count"].to_numpy(np.int64)
     clustered = min(_CLUSTERED, len(top))
 
@@ -141,7 +145,7 @@ def learn_classes(docs: DataFrame, vocabulary: DataFrame) -> Words:
         return np.concatenate([left[after] * 2 * _NEIGHBOURS + right[after],
                                right[before] * 2 * _NEIGHBOURS + _NEIGHBOURS + left[before]])
 
-    found = _summed_cells(docs, max(1, clustered) * 2 * _NEIGHBOURS, beside).toPandas()
+    found = _summed_cells(docs, max(1, clustered) * 2 * _NEIGHBOURS, beside).toArrow().to_pandas()
     seen = np.zeros(clustered * 2 * _NEIGHBOURS)
     seen[found["cell"].to_numpy(np.int64)] = found["count"]
     cluster = _cluster(seen.reshape(clustered, -1), counts[:clustered]) if clustered else np.zeros(0, np.int64)
@@ -215,7 +219,7 @@ def train_weights(docs: DataFrame, words: Words, rounds: int = 12, prior: float
     seen = materialize(_summed_cells(docs, _CONTEXTS * _CONTEXTS * _CLASSES, follow)
                        .select(F.floor(F.col("cell") / _CLASSES).alias("context"), (F.col("cell") % _CLASSES).alias("own"), "count")
                        .repartition(4))
-    first = (seen.groupBy(F.floor(F.col("context") / _CONTEXTS).alias("last"), "own").agg(F.sum("count").alias("count")).toPandas())
+    first = (seen.groupBy(F.floor(F.col("context") / _CONTEXTS).alias("last"), "own").agg(F.sum("count").alias("count")).toArrow().to_pandas())
     pairs = np.zeros((_CONTEXTS, _CLASSES))
     pairs[first["last"].to_numpy(np.int64), first["own"].to_numpy(np.int64)] = first["count"]
     overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * _CLASSES)
