@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -42,12 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep state (streams, iterative loops,
-    materialised layers) write below this folder.  It must be set by whoever
-    runs the job; on a cluster it is a shared file system path.
+    materialised layers) write below this folder.  On a cluster it must be set, to a
+    path on a shared file system; a local session without it gets a temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="quarry-shared-")
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -68,7 +72,7 @@ def materialize(df):
 
     Used before a plan is scanned several times (for example a join whose median
     is needed before the join's rows are emitted) and to cut the lineage of loops.
-    Fails when the session names no such folder.
+    Fails on a cluster whose session names no such folder.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -85,7 +89,6 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     equivalent to ``spark-submit --py-files``.  Defaults to this package.
     Done once per Spark context and package.
     """
-    import tempfile
     import zipfile
 
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
