@@ -70,17 +70,20 @@ def test_rows_that_fit_nowhere_stay_without_a_place(spark):
 
 
 def test_patterns_hold_the_histogram():
-    draw = np.random.default_rng(1)
-    histogram = {int(n): int(c) for n, c in zip(draw.choice(np.arange(1, 257), 90, replace=False), draw.integers(1, 9000, 90))}
-    plan, held = packing.plan_patterns(histogram, 256), defaultdict(int)
+    """Pieces cut from full sequences, so the least number of sequences is known."""
+    draw, histogram, fewest = np.random.default_rng(1), defaultdict(int), 0
+    for _ in range(400):
+        cuts, times = np.sort(draw.choice(np.arange(1, 256), draw.integers(1, 5), replace=False)), int(draw.integers(1, 900))
+        fewest += times
+        for length in np.diff([0, *cuts, 256]):
+            histogram[int(length)] += times
+    plan, held = packing.plan_patterns(dict(histogram), 256), defaultdict(int)
     for times, pattern in plan:
         assert sum(n * c for n, c in pattern.items()) <= 256
         for length, count in pattern.items():
             held[length] += times * count
     assert held == histogram
-    crowded = sum(c for n, c in histogram.items() if n > 128)
-    bound = max(sum(n * c for n, c in histogram.items()) / 256, crowded)
-    assert sum(times for times, _ in plan) <= 1.02 * bound + 1
+    assert fewest <= sum(times for times, _ in plan) <= 1.02 * fewest
 
 
 def test_checksums_need_no_ids_column(odd_docs):
