@@ -55,6 +55,23 @@ def patient_records_lookup(docs: DataFrame, patient_id: int | None = None) -> Da
     return match_any_path(docs, PATIENT_PATHS, patient_id).select(*DOC_COLUMNS)
 
 
+def patient_registry(docs: DataFrame) -> DataFrame:
+    """One record per patient: each field from the newest document (by ``_id``) that supplies it."""
+    fields = {c: F.col(f"patient.{c}") for c in ("name", "dob", "contact", "condition")}
+    fields["doctor_name"] = F.coalesce("doctor.doctor_name", "doctor_name")
+    newest = lambda c: F.max(F.when(c.isNotNull(), F.struct(F.col("_id"), c.alias("value"))))["value"]
+    return (docs.withColumn("_patient", F.coalesce("patient.patient_id", "patient_id")).where("_patient is not null")
+            .groupBy(F.col("_patient").alias("patient_id"))
+            .agg(*[newest(c).alias(name) for name, c in fields.items()], F.max("_id").alias("last_document")))
+
+
+def merge_registry(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """``current`` records with every field that ``newer`` records supply."""
+    old, new = current.alias("old"), newer.alias("new")
+    return old.join(new, "patient_id", "full_outer").select(
+        "patient_id", *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in current.columns if c != "patient_id"])
+
+
 def normalize_hospital_docs(docs: DataFrame) -> DataFrame:
     """Every document in the nested shape; flat appointment fields move into records."""
     flat = F.lit(True)
@@ -206,3 +223,11 @@ FROM hospital_docs"""
 DELETE_FIRST_RECORD_SQL = f"""
 SELECT * FROM hospital_docs
 WHERE _id IS DISTINCT FROM (SELECT min(_id) FROM hospital_docs WHERE manual_id = {_COMMON_MANUAL_ID})"""
+
+PATIENT_REGISTRY_SQL = r"""
+WITH d AS (SELECT _id, coalesce(patient.patient_id, patient_id) AS pid, patient AS p,
+                  coalesce(doctor.doctor_name, doctor_name) AS doc FROM hospital_docs)
+SELECT pid AS patient_id, arg_max(p.name, _id) AS name, arg_max(p.dob, _id) AS dob, arg_max(p.contact, _id) AS contact,
+       arg_max(p.condition, _id) AS condition, arg_max(doc, _id) AS doctor_name, max(_id) AS last_document
+FROM d WHERE pid IS NOT NULL GROUP BY 1
+"""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry.plans import forecast, hospital, retail, sales, staff, weather
-from quarry.session import materialize
-from quarry.sources.tables import ORDER_FILE, ORDER_ROW, read_table
+from quarry.session import fresh_subdir, materialize
+from quarry.sources.tables import read_table
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -50,10 +50,7 @@ def insert_enriched_sales(spark: SparkSession, root: str, table: str, store_citi
     rows = sales.enriched_sales_rows(read_table(spark, root, "pos_sales", with_order=True), store_cities,
                                      default_city, read_table(spark, root, "weather_payloads"))
     existing = read_if_exists(spark, table)
-    from quarry.operators.clean import dedupe_keep_first
-
-    first = dedupe_keep_first(rows, ["sale_id"], [ORDER_FILE, ORDER_ROW]).drop(ORDER_FILE, ORDER_ROW)
-    new = first if existing is None else first.join(existing.select("sale_id"), "sale_id", "left_anti")
+    new = rows if existing is None else rows.join(existing.select("sale_id"), "sale_id", "left_anti")
     new = new.persist()
     added = new.count()
     new.write.mode("append").parquet(table)
@@ -165,6 +162,14 @@ def delete_first_document(docs: DataFrame, manual_id: int, out: str) -> int:
     return docs.count() - docs.sparkSession.read.parquet(out).count()
 
 
+def upsert_patient_registry(spark: SparkSession, docs: DataFrame, table: str) -> int:
+    """Create the registry if absent and merge newer documents into it; returns the new version."""
+    current, n = latest_version(spark, table)
+    newer = hospital.patient_registry(docs)
+    write_version(newer if current is None else hospital.merge_registry(current, newer), table, n + 1)
+    return n + 1
+
+
 def append_documents(docs: DataFrame, incoming: DataFrame, out: str) -> None:
     hospital.appointment_documents(incoming).write.mode("append").parquet(out)
 
@@ -214,3 +219,58 @@ def run_weather_collection(spark: SparkSession, locations: DataFrame, fetcher, l
     payloads = land_fetches(spark, fetched, log)
     this_run = payloads.where(F.col("fetch_id") > F.lit(last_id or 0))
     collect_reports(spark, this_run, locations, report_store, counts)
+
+
+# ---------------------------------------------------------------------------
+# Jobs that load into a new folder below the shared one and return the table they wrote
+
+
+def clean_sales_table_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_subdir(spark, "clean-sales")
+    write_clean_sales(spark, root, out)
+    return spark.read.parquet(out)
+
+
+def sale_line_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted sale lines; rejected ones are in ``quarantine`` beside them."""
+    out = fresh_subdir(spark, "sale-lines")
+    load_sale_lines(spark, root, f"{out}/lines", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/lines")
+
+
+def catalog_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted products; rejected ones are in ``quarantine`` beside them."""
+    out = fresh_subdir(spark, "catalog")
+    load_catalog(spark, root, f"{out}/products", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/products")
+
+
+def employee_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted employees; rejected rows are in ``quarantine`` beside them."""
+    out = fresh_subdir(spark, "employees")
+    load_employees(spark, root, f"{out}/employees", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/employees")
+
+
+def observation_store_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_subdir(spark, "observations")
+    store_observations(spark, read_table(spark, root, "weather_payloads"), out)
+    return spark.read.parquet(out)
+
+
+def retail_layers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The gold table, written with its bronze and silver layers."""
+    return retail.write_layers(read_table(spark, root, "retail_daily"), read_table(spark, root, "stock_snapshots"),
+                               fresh_subdir(spark, "retail"))
+
+
+def locations_table_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_subdir(spark, "locations")
+    write_locations(spark, read_table(spark, root, "gazetteer", with_order=True), out)
+    return spark.read.parquet(out)
+
+
+def patient_registry_job(spark: SparkSession, root: str) -> DataFrame:
+    table = fresh_subdir(spark, "patient-registry")
+    upsert_patient_registry(spark, read_table(spark, root, "hospital_docs"), table)
+    return latest_version(spark, table)[0]

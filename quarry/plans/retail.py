@@ -248,20 +248,58 @@ def promo_uplift(gold: DataFrame) -> DataFrame:
                         F.try_divide(avg_p, F.when(avg_b != 0, avg_b)).alias("uplift"))
 
 
-def stock_cover(gold: DataFrame, window: int = HOLDOUT_DAYS) -> DataFrame:
-    """Per series: last stock count, mean daily quantity over its last ``window`` rows, and days of cover."""
-    recent = last_n_per_key(gold, SERIES, [F.col("sale_date").desc()], window)
+def stock_cover(stocked: DataFrame, window: int = HOLDOUT_DAYS) -> DataFrame:
+    """Per series: last known stock count and mean daily quantity over its last ``window`` rows, and days of cover.
+
+    ``stocked`` is the daily rollup with stock attached and gaps left NULL, so cover rests on real counts.
+    """
+    recent = last_n_per_key(stocked, SERIES, [F.col("sale_date").desc()], window)
     stats = recent.groupBy(*SERIES).agg(
-        F.max("sale_date").alias("last_date"), F.max_by("on_hand", "sale_date").alias("on_hand"),
+        F.max("sale_date").alias("last_date"), F.max(F.when(F.col("on_hand").isNotNull(), F.struct("sale_date", "on_hand")))["on_hand"].cast("double").alias("on_hand"),
         (F.sum("qty").cast("double") / F.count("*")).alias("avg_daily_qty"))
     return stats.withColumn("cover_days", F.try_divide(F.col("on_hand"), F.when(F.col("avg_daily_qty") != 0,
                                                                                  F.col("avg_daily_qty"))))
 
 
+def promo_calendar_uplift(promotions: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Uplift of every promotion period: mean quantity of the rows it covers over that of its SKU's uncovered rows.
+
+    A promotion covers its SKU in all stores on its days, both ends included; without
+    an end it never ends.  Sales are summed per SKU and day first, and equal periods
+    are joined once, so a popular SKU costs days x different periods, not rows x promotions.
+    """
+    end = F.coalesce("end_date", F.lit("9999-12-31").cast("date"))
+    days = rollup.groupBy("sku", "sale_date").agg(F.sum("qty").alias("_qty"), F.count(F.lit(1)).alias("_rows"))
+    periods = (promotions.select(F.col("sku").alias("_sku"), F.col("start_date").alias("_start"), end.alias("_end"))
+               .where((F.col("_start") <= F.col("_end")) & F.col("_sku").isNotNull()).distinct())
+    covers = (F.col("sku") == F.col("_sku")) & F.col("sale_date").between(F.col("_start"), F.col("_end"))
+    mean = F.sum("_qty").cast("double") / F.sum("_rows")
+    covered = days.join(periods, covers).groupBy("_sku", "_start", "_end").agg(
+        F.sum("_rows").alias("_covered"), mean.alias("promo_qty"))
+    base = days.join(periods, covers, "left_anti").groupBy(F.col("sku").alias("_base_sku")).agg(mean.alias("base_qty"))
+    same = (F.col("sku") == F.col("_sku")) & (F.col("start_date") == F.col("_start")) & (end == F.col("_end"))
+    scored = materialize(
+        promotions.join(covered, same, "left").join(base, F.col("sku") == F.col("_base_sku"), "left")
+        .select("promo_id", "sku", "start_date", "end_date", "discount_pct",
+                F.coalesce("_covered", F.lit(0)).cast("long").alias("promo_rows"), "promo_qty", "base_qty",
+                F.try_divide("promo_qty", F.when(F.col("base_qty") != 0, F.col("base_qty"))).alias("uplift")))
+    levels = scored.groupBy(F.col("discount_pct").alias("_level")).agg(F.avg("uplift").alias("level_uplift"))
+    return scored.join(levels, F.col("discount_pct").eqNullSafe(F.col("_level"))).drop("_level")
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
 
+def rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """The gold rows without stock, for jobs that don't need it."""
+    return daily_rollup(silver_sales(bronze_sales(read_table(spark, root, "retail_daily"))))
+
+
+def promo_calendar_uplift_job(spark: SparkSession, root: str) -> DataFrame:
+    return promo_calendar_uplift(read_table(spark, root, "promotions"), rollup_job(spark, root))
+
+
 def gold_job(spark: SparkSession, root: str) -> DataFrame:
     return retail_gold(read_table(spark, root, "retail_daily"), read_table(spark, root, "stock_snapshots"))
 
@@ -275,15 +313,15 @@ def retail_lag_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_holdout_split_job(spark: SparkSession, root: str) -> DataFrame:
-    return demand_holdout_split(retail_lag_features(gold_job(spark, root)))
+    return demand_holdout_split(retail_lag_features(rollup_job(spark, root).withColumn("on_hand", F.lit(None).cast("double"))))
 
 
 def forecast_grid_job(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_grid(gold_job(spark, root))
+    return forecast_grid(rollup_job(spark, root))
 
 
 def forecast_skipped_series_job(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_skipped_series(gold_job(spark, root))
+    return forecast_skipped_series(rollup_job(spark, root))
 
 
 def recursive_forecast_fixed_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -291,16 +329,17 @@ def recursive_forecast_fixed_model_job(spark: SparkSession, root: str) -> DataFr
 
 
 def promo_uplift_job(spark: SparkSession, root: str) -> DataFrame:
-    return promo_uplift(gold_job(spark, root))
+    return promo_uplift(rollup_job(spark, root))
 
 
 def stock_cover_job(spark: SparkSession, root: str) -> DataFrame:
-    return stock_cover(gold_job(spark, root))
+    return stock_cover(attach_inventory(rollup_job(spark, root), bronze_stock(read_table(spark, root, "stock_snapshots"))))
 
 
 def history_with_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_job(spark, root)
-    return history_with_forecast(gold, recursive_forecast_fixed_model(gold))
+    # Stored, as the forecast is read twice.
+    return history_with_forecast(gold, materialize(recursive_forecast_fixed_model(gold)))
 
 
 # ---------------------------------------------------------------------------
@@ -412,10 +451,25 @@ SELECT sku, promo_days, base_days,
 FROM s"""
 
 STOCK_COVER_SQL = "WITH " + RETAIL_GOLD_CTE + """,
-r AS (SELECT *, row_number() OVER (PARTITION BY store_id, sku ORDER BY sale_date DESC) AS rn FROM gold),
-s AS (SELECT store_id, sku, max(sale_date) AS last_date, max(on_hand) FILTER (WHERE rn = 1) AS on_hand,
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id, sku ORDER BY sale_date DESC) AS rn FROM joined),
+s AS (SELECT store_id, sku, max(sale_date) AS last_date, CAST(arg_max(on_hand, sale_date) AS DOUBLE) AS on_hand,
              CAST(SUM(qty) AS DOUBLE) / COUNT(*) AS avg_daily_qty
       FROM r WHERE rn <= 28 GROUP BY store_id, sku)
 SELECT store_id, sku, last_date, on_hand, avg_daily_qty,
        CASE WHEN avg_daily_qty <> 0 THEN on_hand / avg_daily_qty END AS cover_days
 FROM s"""
+
+
+PROMO_CALENDAR_UPLIFT_SQL = "WITH " + RETAIL_GOLD_CTE + """,
+covered AS (SELECT p.promo_id, COUNT(r.sku) AS n, AVG(r.qty) AS q FROM promotions p
+            LEFT JOIN rollup r ON r.sku = p.sku AND r.sale_date >= p.start_date
+                              AND (p.end_date IS NULL OR r.sale_date <= p.end_date) GROUP BY 1),
+base AS (SELECT sku, AVG(qty) AS q FROM rollup r WHERE NOT EXISTS (
+           SELECT 1 FROM promotions p WHERE p.sku = r.sku AND r.sale_date >= p.start_date
+                                        AND (p.end_date IS NULL OR r.sale_date <= p.end_date)) GROUP BY 1),
+u AS (SELECT p.*, c.n AS promo_rows, c.q AS promo_qty, b.q AS base_qty,
+             CASE WHEN b.q <> 0 THEN c.q / b.q END AS uplift
+      FROM promotions p JOIN covered c ON p.promo_id = c.promo_id LEFT JOIN base b ON p.sku = b.sku)
+SELECT promo_id, sku, start_date, end_date, discount_pct, promo_rows, promo_qty, base_qty, uplift,
+       AVG(uplift) OVER (PARTITION BY discount_pct) AS level_uplift
+FROM u"""

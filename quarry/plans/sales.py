@@ -8,16 +8,15 @@ that parses strictly as ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import EXACT, exact_sum
 from quarry.functions.parse import is_whole, parse_timestamp
 from quarry.functions.time import period_key, utc_date_of_epoch
 from quarry.functions.text import key_text
-from quarry.functions.weather import city_key, parse_payload
-from quarry.operators.changes import insert_if_absent
-from quarry.operators.clean import dedupe_keep_first, dedupe_rows
+from quarry.functions.weather import city_key, is_successful, kelvin_to_celsius, parse_payload
+from quarry.operators.clean import dedupe_keep_first, dedupe_rows, fill_constants
 from quarry.operators.constraints import Rule, failed_rules
 from quarry.operators.median import approx_median, exact_median
 from quarry.operators.rank import top_k
@@ -265,9 +264,12 @@ def approx_median_price_fill(pos: DataFrame, relative_error: float = 0.001) -> D
 
 
 def assign_city(df: DataFrame, store_cities: DataFrame, default_city: str, out: str = "city") -> DataFrame:
-    """Add the city of each line's store; stores missing from the map (and NULL) get ``default_city``."""
+    """Add the city of each line's store; stores missing from the map (and NULL) get ``default_city``.
+
+    The map has one row per store and goes to every task, so lines aren't dealt by their few stores.
+    """
     m = store_cities.select(F.col("store_id").alias("_store"), F.col("city").alias("_city"))
-    joined = df.join(m, df["store_id"] == m["_store"], "left")
+    joined = df.join(F.broadcast(m), df["store_id"] == m["_store"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_city"), F.lit(default_city))).drop("_store", "_city")
 
 
@@ -290,10 +292,14 @@ def current_weather_by_city(payloads: DataFrame) -> DataFrame:
 
 def enrich_with_weather(sales: DataFrame, store_cities: DataFrame, default_city: str,
                         weather: DataFrame) -> DataFrame:
-    """Add temperature and humidity of each line's store city (NULL when the city has no reading)."""
+    """Add temperature and humidity of each line's store city (NULL when the city has no reading).
+
+    Only readings of the stores' cities are joined: at most one row per store and one for the default.
+    """
     with_city = assign_city(sales, store_cities, default_city, out="_city_key")
-    w = weather.select(F.col("city").alias("_wcity"), "temperature", "humidity")
-    return with_city.join(w, with_city["_city_key"] == w["_wcity"], "left").drop("_wcity", "_city_key")
+    places = store_cities.select("city").unionByName(sales.sparkSession.createDataFrame([(default_city,)], "city string"))
+    w = weather.join(F.broadcast(places), "city", "left_semi").select(F.col("city").alias("_wcity"), "temperature", "humidity")
+    return with_city.join(F.broadcast(w), with_city["_city_key"] == w["_wcity"], "left").drop("_wcity", "_city_key")
 
 
 ENRICHED_SALES_TYPES = {"quantity": "int", "sold_at": "timestamp_ntz"}
@@ -301,23 +307,50 @@ ENRICHED_SALES_TYPES = {"quantity": "int", "sold_at": "timestamp_ntz"}
 
 def enriched_sales_rows(pos_ordered: DataFrame, store_cities: DataFrame, default_city: str,
                         payloads: DataFrame) -> DataFrame:
-    """Cleaned, weather-enriched lines in table shape, with input order columns."""
-    cleaned = clean_sales(pos_ordered, keep_order=True)
+    """The first cleaned line of each sale id in input order, weather-enriched and in table shape."""
+    cleaned = dedupe_keep_first(clean_sales(pos_ordered, keep_order=True), ["sale_id"], [ORDER_FILE, ORDER_ROW])
     enriched = enrich_with_weather(cleaned, store_cities, default_city, current_weather_by_city(payloads))
     return enriched.select(
         "sale_id", "customer_id", "product_id", "store_id",
         F.col("quantity").cast("int").alias("quantity"), "price",
-        parse_timestamp("sold_at").alias("sold_at"), "temperature", "humidity", ORDER_FILE, ORDER_ROW)
+        parse_timestamp("sold_at").alias("sold_at"), "temperature", "humidity")
 
 
 def load_enriched_sales(target: DataFrame, pos_ordered: DataFrame, store_cities: DataFrame,
                         default_city: str, payloads: DataFrame) -> DataFrame:
     """The sales table after inserting new sale ids (first line in input order wins)."""
     rows = enriched_sales_rows(pos_ordered, store_cities, default_city, payloads)
-    merged = insert_if_absent(target.withColumn(ORDER_FILE, F.lit(None).cast("string"))
-                              .withColumn(ORDER_ROW, F.lit(None).cast("long")),
-                              rows, ["sale_id"], [ORDER_FILE, ORDER_ROW])
-    return merged.drop(ORDER_FILE, ORDER_ROW)
+    return target.unionByName(rows.join(target.select("sale_id"), "sale_id", "left_anti").select(*target.columns))
+
+
+def sales_with_weather_at_sale(pos: DataFrame, payloads: DataFrame, store_cities: DataFrame,
+                               default_city: str) -> DataFrame:
+    """Each valid line with the last weather reading of its store's city at or before the sale, however old.
+
+    Readings are gathered per city and UTC day, each day also carrying the last reading
+    before it; a line then looks only at its own day.  So lines join once, on city and
+    day, and no city's sales are gathered or sorted.  ``sold_at`` is read as UTC.
+    """
+    sold = parse_timestamp("sold_at")
+    seconds = (F.unix_date(F.to_date(sold)).cast("long") * 86400 + F.hour(sold) * 3600 + F.minute(sold) * 60
+               + F.second(sold))
+    day = lambda at: F.floor(F.col(at) / 86400)
+    p = payloads.withColumn("_p", parse_payload("body")).where(is_successful("http_status", "_p"))
+    readings = (p.groupBy(city_key("requested_key").alias("city"), F.col("_p.dt").alias("_dt"))
+                .agg(F.min_by(F.struct(kelvin_to_celsius("_p.main.temp", None).alias("temp_c"), F.col("_p.main.humidity").alias("humidity")),
+                              F.struct("fetched_at", "fetch_id")).alias("_w"))
+                .select("city", day("_dt").alias("_day"), F.struct("_dt", "_w.temp_c", "_w.humidity").alias("_reading")))
+    sale_days = assign_city(pos.select("store_id", seconds.alias("_at")).where("_at is not null")
+                            .select("store_id", day("_at").alias("_day")).distinct(), store_cities, default_city)
+    days = (readings.unionByName(sale_days.select("city", "_day"), allowMissingColumns=True).groupBy("city", "_day")
+            .agg(F.sort_array(F.collect_list("_reading"), asc=False).alias("_today")))
+    before = Window.partitionBy("city").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.last(F.get("_today", F.lit(0)), ignorenulls=True).over(before))
+    lines = assign_city(valid_lines(pos).withColumn("_at", seconds), store_cities, default_city).withColumn("_day", day("_at"))
+    found = F.coalesce(F.get(F.filter("_today", lambda r: r["_dt"] <= F.col("_at")), F.lit(0)), F.col("_before"))
+    return (lines.join(days, ["city", "_day"], "left").withColumn("_found", found)
+            .select("sale_id", "store_id", F.col("sold_ts").alias("sold_at"), line_amount().alias("revenue"), "city",
+                    F.timestamp_seconds("_found._dt").alias("obs_time"), "_found.temp_c", "_found.humidity"))
 
 
 def daily_weather_by_city(payloads: DataFrame) -> DataFrame:
@@ -421,10 +454,10 @@ def approx_median_price_fill_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_city_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    from quarry.plans.customers import clean_customers
+    from quarry.plans.customers import DEFAULT_CITY
 
     return customer_city_revenue(read_table(spark, root, "pos_sales"),
-                                 clean_customers(read_table(spark, root, "shoppers")))
+                                 fill_constants(read_table(spark, root, "shoppers"), {"city": DEFAULT_CITY}))
 
 
 # ---------------------------------------------------------------------------

@@ -14,6 +14,8 @@ from quarry.operators.changes import assign_ids, changed_rows, delete_by_key, up
 from quarry.operators.clean import dedupe_rows, replace_invalid_with_median
 from quarry.operators.constraints import Rule, restrict_delete, split_valid
 from quarry.operators.rank import top_k
+from quarry.session import fresh_subdir, materialize
+from quarry.sources.csv import write_csv
 from quarry.sources.tables import read_table
 
 DEFAULT_EMAIL = "unknown@example.com"
@@ -40,7 +42,7 @@ def clean_employees(staff: DataFrame, email: str = DEFAULT_EMAIL, synonyms=DEPAR
 
     The median salary is taken after de-duplication over salaries > 0.
     """
-    distinct = dedupe_rows(staff)
+    distinct = materialize(dedupe_rows(staff))
     fixed = distinct.withColumn("email", F.when(valid_email("email"), F.col("email")).otherwise(F.lit(email)))
     paid = replace_invalid_with_median(fixed, "salary")
     out = paid.withColumns({
@@ -185,17 +187,15 @@ def orphan_employee_refs(staff: DataFrame, roles: DataFrame, known_departments:
             .where(F.col("bad_role") | F.col("bad_department")))
 
 
-def write_clean_employees(cleaned: DataFrame, path: str) -> None:
-    """Write cleaned employees as CSV with a header row (no index column)."""
-    cleaned.write.mode("overwrite").option("header", True).csv(path)
-
-
 # ---------------------------------------------------------------------------
 # Jobs
 
 
 def clean_employees_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_employees(read_table(spark, root, "staff_records"))
+    """Cleaned employees, also written as CSV to the shared folder."""
+    cleaned = materialize(clean_employees(read_table(spark, root, "staff_records")))
+    write_csv(cleaned, fresh_subdir(spark, "clean-employees"))
+    return cleaned
 
 
 def department_pay_summary_job(spark: SparkSession, root: str) -> DataFrame:

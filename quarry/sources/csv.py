@@ -43,17 +43,30 @@ def read_csv_inferred(spark: SparkSession, path: str, na_tokens: Sequence[str] =
     return df.withColumns({**types, **{c: F.to_date(F.col(c)) for c in date_cols}})
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Header CSV with an explicit schema applied by position; unparsable fields become NULL."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
+                   na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
+    """Header CSV with an explicit schema applied by position; unparsable fields and ``na_tokens`` become NULL."""
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = _nullify(spark.read.schema(texts).option("header", True).option("escape", '"').csv(path), na_tokens)
+
+    def typed(f: T.StructField):
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return c
+        if isinstance(f.dataType, T.DoubleType):
+            return F.coalesce(parse_double(c), F.when(c.isin("Infinity", "-Infinity"), c.try_cast("double")))
+        return c.try_cast(f.dataType)
+
+    return raw.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 def read_csv_strings(spark: SparkSession, path: str, na_tokens: Sequence[str] = ()) -> DataFrame:
     """Header CSV with every column as text, to be typed later."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     return _nullify(df, na_tokens) if na_tokens else df.toDF(*[c.strip() for c in df.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV files (no index column)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with header CSV files (no index column); spaces and quotes in texts are kept."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -62,6 +62,9 @@ STAFF_RECORDS = _schema(
     ("emp_id", L), ("first_name", S), ("last_name", S), ("email", S), ("joining_date", S),
     ("department", S), ("department_id", I), ("role_id", I), ("salary", D))
 
+PROMOTIONS = _schema(
+    ("promo_id", L), ("sku", S), ("start_date", T.DateType()), ("end_date", T.DateType()), ("discount_pct", I))
+
 JOB_ROLES = _schema(("role_id", I), ("title", S), ("salary", T.DecimalType(10, 2)))
 
 TABLES = {
@@ -77,4 +80,5 @@ TABLES = {
     "ride_trips": RIDE_TRIPS,
     "staff_records": STAFF_RECORDS,
     "job_roles": JOB_ROLES,
+    "promotions": PROMOTIONS,
 }
