@@ -20,11 +20,6 @@ def period_key(ts: Column | str, grain: str = "month") -> Column:
     return F.date_format(_c(ts), _GRAINS[grain])
 
 
-def from_epoch(c: Column | str) -> Column:
-    """Epoch seconds to an instant (TIMESTAMP)."""
-    return F.timestamp_seconds(_c(c))
-
-
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))
@@ -35,11 +30,6 @@ def utc_date_of_epoch(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_c(seconds) / 86400).cast("int"))
 
 
-def utc_midnight(ts: Column | str) -> Column:
-    """Start of the (UTC, with a UTC session) day of a timestamp."""
-    return F.date_trunc("day", _c(ts))
-
-
 def weekday(d: Column | str) -> Column:
     """Weekday with Monday = 0 ... Sunday = 6."""
     return F.weekday(_c(d))

@@ -125,10 +125,3 @@ def with_defaults(p: Column | str, unknown_city: str = "Unknown", no_condition:
         "lat": p["coord"]["lat"],
         "lon": p["coord"]["lon"],
     }
-
-
-def stamp_metadata(df, now: Column | None = None, **fields) -> "DataFrame":
-    """Add the ingest time (``fetch_timestamp``, default: now) and caller fields such as a clean city key."""
-    cols = {"fetch_timestamp": now if now is not None else F.current_timestamp()}
-    cols.update({k: (v if isinstance(v, Column) else F.lit(v)) for k, v in fields.items()})
-    return df.withColumns(cols)

@@ -15,25 +15,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep only the mapped columns, renamed ``source -> target``, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def derive_amount(df: DataFrame, qty: str, price: str, out: str) -> DataFrame:
-    """Add ``out = qty x price``."""
-    return df.withColumn(out, F.col(qty) * F.col(price))
-
-
-def filter_positive(df: DataFrame, cols: Sequence[str], allow_zero: bool = False) -> DataFrame:
-    """Keep rows whose columns are all > 0 (or >= 0); a missing value fails."""
-    cond = F.lit(True)
-    for c in cols:
-        test = F.col(c) >= 0 if allow_zero else F.col(c) > 0
-        cond = cond & F.coalesce(test & ~F.isnan(F.col(c).cast("double")), F.lit(False))
-    return df.where(cond)
-
-
 def drop_null_rows(df: DataFrame, subset: Sequence[str], empty_is_null: bool = False) -> DataFrame:
     """Drop rows missing any of ``subset``; optionally empty text counts as missing."""
     cond = F.lit(True)
@@ -45,20 +26,6 @@ def drop_null_rows(df: DataFrame, subset: Sequence[str], empty_is_null: bool = F
     return df.where(cond)
 
 
-def filter_nullable_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
-    """Keep rows whose ``col`` is NULL or within [lo, hi]; NaN is outside every range."""
-    c = F.col(col)
-    return df.where(c.isNull() | (~F.isnan(c) & c.between(lo, hi)))
-
-
-def filter_equals(df: DataFrame, criteria: Mapping[str, object] | None = None) -> DataFrame:
-    """Conjunction of column = value tests; no criteria keeps every row."""
-    cond = F.lit(True)
-    for c, v in (criteria or {}).items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.where(cond)
-
-
 def match_any_path(df: DataFrame, paths: Sequence[str], value: object) -> DataFrame:
     """Rows where any of the (possibly nested) column paths equals ``value``; NULL never matches."""
     cond = F.lit(False)
@@ -73,15 +40,6 @@ def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
                            for c, v in values.items()})
 
 
-def impute_median(df: DataFrame, col: str) -> DataFrame:
-    """Fill NULL (and NaN) in ``col`` with the exact median of all its other values."""
-    m = exact_median(df, col)
-    c = F.col(col)
-    if m is None:
-        return df
-    return df.withColumn(col, F.when(c.isNull() | F.isnan(c), F.lit(m)).otherwise(c))
-
-
 def replace_invalid_with_median(df: DataFrame, col: str) -> DataFrame:
     """Replace NULL, NaN or non-positive values with the exact median of the positive values."""
     c = F.col(col)
@@ -130,11 +88,6 @@ def cast_all_or_nothing(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return casted.where(F.lit(not any_failed))
 
 
-def conform_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to the target table's types; doubles cast to integers truncate."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
 def nest_fields(df: DataFrame, groups: Mapping[str, Mapping[str, str]], drop: bool = True) -> DataFrame:
     """Gather flat columns into structs: ``groups`` maps struct name -> {field: source column}."""
     structs = {name: F.struct(*[F.col(src).alias(field) for field, src in fields.items()])

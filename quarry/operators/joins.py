@@ -27,9 +27,3 @@ def lookup_with_default(df: DataFrame, key: str, lookup: DataFrame, value: str,
     lk = lookup.select(F.col(lookup_key).alias("_lk"), F.col(value).alias("_lv"))
     joined = df.join(lk, df[key] == lk["_lk"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lk", "_lv")
-
-
-def enrich(df: DataFrame, key: str, facts: DataFrame, facts_key: str, columns: list[str]) -> DataFrame:
-    """Left join ``columns`` of ``facts`` (one row per key) onto ``df``; NULL where the key is unknown."""
-    f = facts.select(F.col(facts_key).alias("_fk"), *columns)
-    return df.join(f, df[key] == f["_fk"], "left").drop("_fk")

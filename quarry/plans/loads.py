@@ -122,9 +122,12 @@ def store_observations(spark: SparkSession, payloads: DataFrame, store: str) ->
 
 
 def upsert_daily_table(spark: SparkSession, payloads: DataFrame, table: str) -> int:
-    """Create the daily weather table if absent and upsert on (date, city); returns the new version."""
+    """Create the daily weather table if absent and upsert on (date, city); returns the new version.
+
+    The table keeps each row's ``fetch_id``, which settles equal fetch times between runs.
+    """
     current, n = latest_version(spark, table)
-    write_version(weather.load_daily_weather(payloads, current), table, n + 1)
+    write_version(weather.newest_daily_rows(payloads, current), table, n + 1)
     return n + 1
 
 

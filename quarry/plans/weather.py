@@ -114,8 +114,8 @@ def daily_rows(payloads: DataFrame) -> DataFrame:
 DAILY_COLUMNS = ["weather_date", "city", "temp_c", "humidity", "description", "fetched_at"]
 
 
-def load_daily_weather(payloads: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Daily table after upserting payloads on (weather_date, city): the newest fetch wins for every column.
+def newest_daily_rows(payloads: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """Daily rows and their ``fetch_id`` after upserting payloads on (weather_date, city): the newest fetch wins.
 
     Newest means greatest (fetched_at, fetch_id), whether the row is already in
     ``target`` or arrives now, so a late, older fetch never replaces a newer
@@ -127,7 +127,12 @@ def load_daily_weather(payloads: DataFrame, target: DataFrame | None = None) ->
         kept = target.select(*DAILY_COLUMNS, *(["fetch_id"] if "fetch_id" in target.columns
                                                else [F.lit(None).cast("long").alias("fetch_id")]))
         rows = kept.unionByName(rows)
-    return dedupe_keep_first(rows, ["weather_date", "city"], FETCH_ORDER, last=True).select(*DAILY_COLUMNS)
+    return dedupe_keep_first(rows, ["weather_date", "city"], FETCH_ORDER, last=True)
+
+
+def load_daily_weather(payloads: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """The daily table that :func:`newest_daily_rows` gives, without ``fetch_id``."""
+    return newest_daily_rows(payloads, target).select(*DAILY_COLUMNS)
 
 
 def daily_weather_append(payloads: DataFrame) -> DataFrame:

@@ -38,6 +38,17 @@ def test_observation_store_and_daily_upsert_reruns(spark, tiny_dir, scratch_dir)
                      spark_rows(read.where("version = 1").drop("version")))
 
 
+def test_equal_fetch_times_keep_the_greater_fetch_id_across_runs(spark, tiny_dir, scratch_dir):
+    payloads = read_table(spark, tiny_dir, "weather_payloads")
+    stored = weather.newest_daily_rows(payloads).select("fetch_id").limit(1).first()
+    one = payloads.where(F.col("fetch_id") == stored["fetch_id"]).limit(1)
+    table = os.path.join(scratch_dir, "daily-ties")
+    for fetch_id in (20, 10, 30):
+        version = loads.upsert_daily_table(spark, one.withColumn("fetch_id", F.lit(fetch_id).cast("long")), table)
+        kept = spark.read.parquet(table).where(F.col("version") == version).select("fetch_id").collect()
+        assert [r["fetch_id"] for r in kept] == [max(20, fetch_id)]
+
+
 def test_splits_account_for_every_row(spark, tiny_dir, scratch_dir):
     counts = loads.load_sale_lines(spark, tiny_dir, os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "q1"))
     assert counts["accepted"] + counts["rejected"] == read_table(spark, tiny_dir, "pos_sales").count()
