@@ -2,7 +2,8 @@
 
 File layout: the blocks' compressed planes one after another; an index (zstandard
 over JSON) with each block's place, id count and plane sizes; the compressed ids of
-the documents and their lengths; a trailer with the sizes of these parts.  High
+the documents and their lengths; a trailer with the sizes of these parts.  Where
+documents lack an id, a bit for each document follows the ids and marks them.  High
 bytes of ids are mostly equal within a block, so planes compress better than ids.
 """
 
@@ -53,10 +54,10 @@ class Writer:
         self._out, self._place = out, 0
         self._waiting: list[np.ndarray] = []
         self._blocks: list[tuple[int, int, list[int]]] = []
-        self._doc_ids: list[np.ndarray] = []
+        self._doc_ids: list[pa.Array] = []
         self._lengths: list[np.ndarray] = []
 
-    def add(self, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+    def add(self, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> None:
         self._doc_ids.append(doc_ids)
         self._lengths.append(lengths)
         ids = np.concatenate([*self._waiting, ids])
@@ -78,16 +79,18 @@ class Writer:
             if len(rest):
                 self._write(rest)
         pack = zstandard.ZstdCompressor()
-        doc_ids = np.concatenate([np.zeros(0, "<i8"), *self._doc_ids]).astype("<i8")
+        doc_ids = pa.chunked_array(self._doc_ids, pa.int64())
+        marks = np.packbits(doc_ids.is_null().to_numpy()).tobytes() if doc_ids.null_count else b""
         lengths = np.concatenate([np.zeros(0, "<i8"), *self._lengths]).astype("<i8")
-        parts = [pack.compress(x) for x in (json.dumps(self._blocks).encode(), doc_ids.tobytes(), lengths.tobytes())]
+        parts = [pack.compress(x) for x in (json.dumps(self._blocks).encode(),
+                                          doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes() + marks, lengths.tobytes())]
         for part in parts:
             self._out.write(part)
         self._out.write(_TRAILER.pack(*map(len, parts), _MAGIC))
         return len(doc_ids), int(lengths.sum())
 
 
-def read_file(file) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def read_file(file) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Groups of whole documents of one file: their ids, lengths and joined token ids."""
     size = file.size()
     file.seek(size - _TRAILER.size)
@@ -97,7 +100,9 @@ def read_file(file) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     file.seek(size - _TRAILER.size - sum(sizes))
     unpack = zstandard.ZstdDecompressor()
     index, doc_ids, lengths = (unpack.decompress(file.read(n)) for n in sizes)
-    doc_ids, lengths = np.frombuffer(doc_ids, "<i8"), np.frombuffer(lengths, "<i8")
+    lengths = np.frombuffer(lengths, "<i8")
+    marks = np.unpackbits(np.frombuffer(doc_ids, np.uint8, offset=8 * len(lengths)), count=len(lengths)) if len(doc_ids) > 8 * len(lengths) else None
+    doc_ids = pa.array(np.frombuffer(doc_ids, "<i8", count=len(lengths)), mask=None if marks is None else marks.astype(bool))
     ends, done, given = np.cumsum(lengths), 0, 0
     waiting: list[np.ndarray] = []
     have = 0
@@ -116,8 +121,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Tokenise ``doc_id``, ``text`` and write them below ``folder`` in ascending ``doc_id`` order.
 
     Returns the manifest, stored beside the files: one row per file, ``part`` in the
-    order of the documents.  A null text counts as empty and has only its end id; a
-    null doc_id is left out; rows that repeat a doc_id are all kept, side by side.
+    order of the documents.  A null text counts as empty and has only its end id;
+    rows without doc_id come first; rows that repeat a doc_id are all kept, side by side.
     Other columns are ignored.  An empty table gives an empty manifest.  Files take
     their names when complete, so a lost executor's task is simply run again.
     """
@@ -139,14 +144,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             writer = Writer(out)
             for batch, ids, offsets in tokens.encoded(rest(), tokenizer):
                 ids, offsets = tokens.with_end(ids, offsets, end_id)
-                writer.add(batch.column("doc_id").to_numpy(), np.diff(offsets), ids)
+                writer.add(batch.column("doc_id"), np.diff(offsets), ids)
             documents, count = writer.close()
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "file": [uri],
                                           "documents": [documents], "ids": [count]})
 
     manifest = f"{folder}/manifest"
-    (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    order = F.col("doc_id"), F.xxhash64("text")  # the hash spreads rows that share an id, or have none, over files
+    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(write, _MANIFEST).write.parquet(manifest))
     return docs.sparkSession.read.schema(_MANIFEST).parquet(manifest)
 
@@ -167,7 +172,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         raw = pa.BinaryArray.from_buffers(pa.binary(), len(doc_ids),
                                                           [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(doc_ids), pa.array(start + ends - lengths), raw], ["doc_id", "start", "ids"])
+                            [doc_ids, pa.array(start + ends - lengths), raw], ["doc_id", "start", "ids"])
                         start += int(ends[-1])
 
     return files.repartition(max(1, manifest.count())).mapInArrow(load, _READ)

@@ -31,6 +31,16 @@ def test_token_files_give_back_every_document_in_order(odd_docs, odd_rows, direc
         start += len(ids)
 
 
+def test_documents_without_id_come_first_in_token_files(spark, direct, scratch_dir):
+    rows = [(7, "stone river"), (None, "walks under"), (-3, "green"), (None, "café and"), (None, None), (7, "one more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = token_files.read_token_files(token_files.write_token_files(docs, scratch_dir, tokens.default_tokenizer())).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, None, -3, 7, 7]
+    assert [r.start for r in found] == [sum(len(r.ids) // 4 for r in found[:i]) for i in range(len(found))]
+    ids = lambda d, values: (d is not None, d or 0, list(values))
+    assert sorted(ids(r.doc_id, np.frombuffer(r.ids, "<u4")) for r in found) == sorted(ids(d, [*direct(t), 0]) for d, t in rows)
+
+
 def test_no_documents_give_no_files(no_docs, scratch_dir):
     manifest = token_files.write_token_files(no_docs, scratch_dir, tokens.default_tokenizer())
     assert manifest.count() == 0 and token_files.read_token_files(manifest).count() == 0
