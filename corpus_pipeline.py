@@ -23,28 +23,37 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     return docs.where(classifier.quality_of_text(model)("text") >= 0.3)
 
 
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a hash of all columns: rows share it only if they are equal, whatever their doc_ids."""
+    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+
+
+def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``_row`` is in ``chosen``, with its other columns; of equal rows (``_repeated``) one."""
+    rows = _with_row_id(docs).join(chosen, "_row")
+    return rows.where(~F.col("_repeated")).unionByName(rows.where("_repeated").dropDuplicates())
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest doc_id; one row of it if it is repeated.
+    """Of each group of near duplicates the row with the smallest doc_id; one without doc_id only if no row has one.
 
-    A document without doc_id can't be named as a duplicate and stays.
+    Rows are grouped by their own texts, also where they share a doc_id.
     """
-    found = near_duplicates.near_duplicate_components(docs)
-    kept = (found.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_kept"))
-            .agg((F.count(F.lit(1)) > 1).alias("_repeated")))
-    rows = docs.join(kept, F.col("doc_id") == F.col("_kept"))
-    single = rows.where(~F.col("_repeated")).select(docs.columns)
-    repeated = rows.where("_repeated").select(docs.columns).dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.where("doc_id is null"))
+    rows = _with_row_id(docs)
+    found = near_duplicates.near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.min("component_id").alias("_group"), (F.count(F.lit(1)) > 1).alias("_repeated"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_row", "_repeated")).alias("_first")
+    kept = rows.select("doc_id", "_row").join(groups, "_row").groupBy("_group").agg(first)
+    return _rows_of(docs, kept.select("_first._row", "_first._repeated")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the mix takes it: sources weigh 5, 2 and 1 in turn, no document comes more than 3 times.
-
-    Rows that share a doc_id come equally often.
-    """
-    mixed = mixing.mix_documents(docs, mixing.cycled_weights(docs))
-    copies = mixed.groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").cast("int").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed"))).where("_copies > 0")
+    """Each row as often as the mix takes it: sources weigh 5, 2 and 1 in turn, no row comes more than 3 times."""
+    rows = _with_row_id(docs).select(F.col("_row").alias("doc_id"), "text", "source")
+    copies = (mixing.mix_documents(rows, mixing.cycled_weights(docs)).groupBy(F.col("doc_id").alias("_row"))
+              .agg(F.sum("copies").cast("int").alias("_copies"), (F.count(F.lit(1)) > 1).alias("_repeated")))
+    return (_rows_of(docs, copies.where("_copies > 0"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 
