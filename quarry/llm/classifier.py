@@ -114,20 +114,20 @@ def grow_trees(values: np.ndarray, labels: np.ndarray, trees: int = 80, depth: i
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -> Trees:
-    """Fit trees to ``quality`` in ``labels``, of which at most ``most_labels`` are used, lowest hashes first.
+    """Fit trees to ``quality`` in ``labels``, of which at most ``most_labels`` different ones are used, lowest hashes first.
 
     Null labels and labels without a document teach nothing; of rows that share an id one counts for each label.
     """
     known = (labels.where("doc_id is not null and quality is not null")
              .select(F.col("doc_id").cast("long").alias("_labelled"), F.col("quality").cast("int").alias("_quality"))
-             .orderBy(F.xxhash64("_labelled"), "_labelled", "_quality").limit(most_labels))
+             .distinct().orderBy(F.xxhash64("_labelled"), "_labelled", "_quality").limit(most_labels))
 
     @F.pandas_udf("array<float>")
     def measured(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_table(texts)))
 
     # The labels in use are few enough to go to every task, so no text is shuffled for them.
-    sample = (docs.join(F.broadcast(known.distinct()), F.col("doc_id") == F.col("_labelled"))
+    sample = (docs.join(F.broadcast(known), F.col("doc_id") == F.col("_labelled"))
               .select("_labelled", "_quality", measured("text").alias("stats"))
               .groupBy("_labelled", "_quality").agg(F.min("stats").alias("stats"))
               .toPandas().sort_values(["_labelled", "_quality"]))

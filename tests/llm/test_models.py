@@ -58,3 +58,13 @@ def test_classifier_finds_poor_texts_it_has_not_seen(spark, odd_docs, odd_rows,
     assert len(odd) == len(odd_rows) and all(0 <= r.score <= 1 for r in odd)
     assert classifier.score_quality(no_docs, labels, held_out).count() == 0
     assert {round(r.score, 6) for r in classifier.score_quality(odd_docs, labels.limit(0), held_out).collect()} == {0.5}
+
+
+def test_repeated_labels_leave_room_for_others(spark):
+    """Made-up texts; the label that is taken first comes 300 times."""
+    docs = spark.createDataFrame([(i, "same " * 50 if i % 2 else f"A stone walks under river {i}. ") for i in range(200)], "doc_id long, text string")
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    often = labels.orderBy(F.xxhash64("doc_id")).limit(1).withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(300)))).drop("_n")
+    model = classifier.fit_quality(docs, labels.unionByName(often), most_labels=200)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", classifier.quality_of_text(model)("text").alias("score")).collect()}
+    assert all((s > 0.5) == (d % 2 == 0) for d, s in scores.items())
