@@ -1,7 +1,12 @@
-"""Reading corpus tables and numbering rows without a hot window."""
+"""Reading corpus tables, cutting their texts for numpy, and numbering rows without a hot window."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,3 +48,34 @@ def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_right{k}"))
     return left.join(right, same).drop(*[f"_right{k}" for k in keys])
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The batches cut into slices of about ``most_bytes`` of whole texts, with A-Z lower-cased and null texts empty."""
+    for batch in batches:
+        texts = pc.ascii_lower(batch.column("text").cast(pa.large_string()).fill_null(""))
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else []
+        done = 0
+        while done < batch.num_rows:
+            stop = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + most_bytes, side="right")))
+            yield batch.slice(done, stop - done), texts.slice(done, stop - done)
+            done = stop
+
+
+def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text starts (one more than texts)."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values, which never cross the bounds between texts."""
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    closes[:-1] &= ~inside[1:]
+    held = bounds[:-1][np.diff(bounds) > 0]
+    opens[held] = inside[held]
+    last = bounds[1:][np.diff(bounds) > 0] - 1
+    closes[last] = inside[last]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
