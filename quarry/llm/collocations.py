@@ -59,10 +59,15 @@ def read_words(batch: pa.RecordBatch, texts: pa.Array) -> Words:
     letters, bounds = tables.letters(texts)
     kinds = _KINDS[letters]
     starts, ends = tables.runs(kinds == 0, bounds)
-    document = np.searchsorted(bounds, starts, side="right") - 1
+
+    def cuts_before(cuts: np.ndarray) -> np.ndarray:
+        """For each word how many of the ascending places ``cuts`` lie before it."""
+        return np.repeat(np.arange(len(cuts) + 1), np.diff(np.searchsorted(starts, cuts), prepend=0, append=len(starts)))
+
+    document = cuts_before(bounds[1:-1])
     coded = batch.column("lang").dictionary_encode()
-    return Words(letters, starts, ends, fingerprints.of_parts(letters, starts, ends),
-                 np.cumsum(kinds == 2, dtype=np.int64)[starts] + document, coded.indices.to_numpy()[document], coded.dictionary.to_pylist())
+    return Words(letters, starts, ends, fingerprints.of_parts(letters, starts, ends), cuts_before(np.flatnonzero(kinds == 2)) + document,
+                 coded.indices.to_numpy()[document], coded.dictionary.to_pylist())
 
 
 def _held(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -71,18 +76,12 @@ def _held(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, np.int64)
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
 def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarray | None, group_bits: int) -> np.ndarray:
     """A filter of the fingerprints of all phrases of ``length`` words that occur ``least`` times or more.
 
     ``shorter`` is the filter of phrases one word shorter.  Fingerprints travel in sorted
-    blocks, one for each of 2 ** ``group_bits`` groups.
+    blocks, one for each of 2 ** ``group_bits`` groups, and repeat in a block as often as
+    they occur, up to ``least`` times: more can't change whether a phrase is frequent.
     """
     known = docs.sparkSession.sparkContext.broadcast(shorter)
 
@@ -93,21 +92,20 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
             if known.value is not None:
                 frequent = _held(known.value, words.phrases(length - 1)[0])
                 there &= frequent[:-1] & frequent[1:]
-            codes, counts = _summed(codes[there], np.ones(int(there.sum()), np.int64))
+            codes = np.sort(codes[there])
+            codes = codes[np.concatenate([np.ones(min(least, len(codes)), bool), codes[least:] != codes[:-least]])]
             bounds = np.searchsorted(codes, np.arange(1 << group_bits, dtype=np.uint64) << np.uint64(64 - group_bits)) if group_bits else [0]
             for group, (low, high) in enumerate(zip(bounds, [*bounds[1:], len(codes)])):
                 if low < high:
-                    yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [codes[low:high].tobytes()],
-                                                      "counts": [counts[low:high].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [codes[low:high].tobytes()]})
 
     def frequent(rows: pa.Table) -> pa.Table:
-        blocks = [np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in rows.column(name)])
-                  for name, kind in (("codes", np.uint64), ("counts", np.int64))]
-        codes, counts = _summed(*blocks)
-        place = np.unique(codes[counts >= least] >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        codes = np.sort(np.concatenate([np.frombuffer(b.as_buffer(), np.uint64) for b in rows.column("codes")]))
+        often = codes[least - 1:][codes[least - 1:] == codes[:len(codes) - least + 1]]
+        place = np.unique(often >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
         return pa.table({"row": place // _FILTER_ROW, "bit": place % _FILTER_ROW})
 
-    found = (docs.mapInArrow(count, "group int, codes binary, counts binary").groupBy("group").applyInArrow(frequent, "row long, bit long")
+    found = (docs.mapInArrow(count, "group int, codes binary").groupBy("group").applyInArrow(frequent, "row long, bit long")
              .groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
     bits = np.zeros((1 << _FILTER_BITS) // 8, np.uint8).reshape(-1, _FILTER_ROW // 8)
     for row, held in zip(found.column("row").to_pylist(), found.column("bits").to_pylist()):
@@ -120,13 +118,17 @@ def same_occurrences(codes: np.ndarray, same: Callable[[np.ndarray, np.ndarray],
 
     Occurrences whose fingerprint points to something else are taken up again among themselves.
     """
-    rest = np.arange(len(codes))
+    rest = np.arange(len(codes), dtype=np.uint64)
+    place = np.uint64((1 << len(codes).bit_length()) - 1)
     while len(rest):
-        _, first, which = np.unique(codes[rest], return_index=True, return_inverse=True)
-        pointer = rest[first[which]]
-        equal = same(rest, pointer)
-        yield rest[equal], pointer[equal]
-        rest = rest[~equal]
+        # Sorting fingerprints with their places in the lowest bits is far faster than sorting places by fingerprint.
+        order = np.sort(codes[rest] & ~place | rest)
+        some = (order & place).astype(np.int64)
+        opens = np.concatenate([[True], (order[1:] ^ order[:-1]) > place])
+        pointer = np.repeat(some[opens], np.diff(np.flatnonzero(opens), append=len(some)))
+        equal = same(some, pointer)
+        yield some[equal], pointer[equal]
+        rest = some[~equal].astype(np.uint64)
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -135,14 +137,21 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _same_letters(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Compares words eight letters at a time."""
+    padded = np.concatenate([words.letters, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(words.letters) + 1, "<u8", padded, strides=(1,))
+    sizes = words.ends - words.starts
+
     def same(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-        sizes = (words.ends - words.starts)[some]
-        equal = sizes == (words.ends - words.starts)[others]
-        check = np.flatnonzero(equal & (some != others))
-        for part in np.array_split(check, len(check) // (1 << 20) + 1):
-            if len(part):
-                differ = words.letters[_spread(words.starts[some[part]], sizes[part])] != words.letters[_spread(words.starts[others[part]], sizes[part])]
-                equal[part] = ~np.logical_or.reduceat(differ, np.cumsum(sizes[part]) - sizes[part])
+        equal = sizes[some] == sizes[others]
+        check, done = np.flatnonzero(equal & (some != others)), 0
+        while len(check):
+            a, b = some[check], others[check]
+            unread = np.uint64(8) * np.clip(8 - (sizes[a] - done), 0, 7).astype(np.uint64)
+            differ = (eight[words.starts[a] + done] ^ eight[words.starts[b] + done]) << unread != 0
+            equal[check[differ]] = False
+            done += 8
+            check = check[~differ & (sizes[a] > done)]
         return equal
 
     return same

@@ -13,7 +13,8 @@ import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_CHUNK = 1 << 22
+# Values hashed at once: few enough for the processor's cache.
+_CHUNK = 1 << 16
 
 
 @functools.lru_cache(maxsize=4)

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.llm import collocations, fingerprints
@@ -64,6 +65,15 @@ def test_colliding_fingerprints_are_told_apart():
     assert first.tolist() == [0, 1, 0, 3, 1, 0, 3]
 
 
+def test_words_are_compared_to_their_last_letter():
+    texts = pa.array(["abcdefgh abcdefgi abcdefghijklmnopq abcdefghijklmnopr abc abd abcdefgh", "abcdefghijklmnopq abc"], pa.large_string())
+    words = collocations.read_words(pa.RecordBatch.from_pydict({"lang": ["x", "x"]}), texts)
+    every = [(i, j) for i in range(9) for j in range(9)]
+    same = collocations._same_letters(words)(*np.array(every).T)
+    named = " ".join(texts.to_pylist()).split()
+    assert same.tolist() == [named[i] == named[j] for i, j in every]
+
+
 def test_fingerprints_do_not_depend_on_the_place():
     values = np.frombuffer(b"abcabcxabc", np.uint8)
     a, b, c, d = fingerprints.of_parts(values, np.array([0, 3, 4, 7]), np.array([3, 6, 7, 10])).tolist()
