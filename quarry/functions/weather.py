@@ -6,7 +6,7 @@ arrive in Kelvin; observation time ``dt`` is in epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +44,29 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Stands behind every payload while it is parsed: it is read only if nothing but the payload stands before it.
+_END = "end of payload"
+
+
 def parse_payload(body: Column | str) -> Column:
     """Parse payload text into the PAYLOAD struct.
 
     Text that is not one JSON object from start to end gives NULL; a field of
     the wrong type (say, a text ``id``) is NULL on its own.
     """
-    # As an array's only element the object must end where the text does.
-    parsed = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), T.ArrayType(PAYLOAD))
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    parsed = F.from_json(F.concat(F.lit("["), _c(body), F.lit(f',{{"base":"{_END}"}}]')), T.ArrayType(PAYLOAD))
+    # The filter's argument names the parsed text, so that it is parsed once for all its uses.
+    whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))["base"] == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
+def with_payload(df: DataFrame, name: str = "p", body: str = "body") -> DataFrame:
+    """Add the parsed payload as column ``name``.
+
+    It comes out of a generator, which Spark never copies into later expressions, so
+    each text is parsed once however many fields are read.
+    """
+    return df.select("*", F.explode(F.array(parse_payload(body))).alias(name))
 
 
 def is_successful(status: Column | str, payload: Column | str) -> Column:

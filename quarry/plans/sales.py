@@ -15,7 +15,7 @@ from quarry.functions.numeric import EXACT, exact_sum
 from quarry.functions.parse import is_whole, parse_timestamp
 from quarry.functions.time import period_key, utc_date_of_epoch
 from quarry.functions.text import key_text
-from quarry.functions.weather import city_key, is_successful, kelvin_to_celsius, parse_payload
+from quarry.functions.weather import city_key, is_successful, kelvin_to_celsius, with_payload
 from quarry.operators.clean import dedupe_keep_first, dedupe_rows, fill_constants
 from quarry.operators.constraints import Rule, failed_rules
 from quarry.operators.median import approx_median, exact_median
@@ -279,7 +279,7 @@ def current_weather_by_city(payloads: DataFrame) -> DataFrame:
     Usable: HTTP 200 and a body with a numeric ``main.temp``.  Newest: greatest
     fetched_at, then fetch_id.
     """
-    p = payloads.withColumn("_p", parse_payload("body"))
+    p = with_payload(payloads, "_p")
     ok = p.where((F.col("http_status") == 200) & F.col("_p.main.temp").isNotNull())
     rows = ok.select(city_key("requested_key").alias("city"),
                      F.struct("fetched_at", "fetch_id").alias("_o"),
@@ -335,7 +335,7 @@ def sales_with_weather_at_sale(pos: DataFrame, payloads: DataFrame, store_cities
     seconds = (F.unix_date(F.to_date(sold)).cast("long") * 86400 + F.hour(sold) * 3600 + F.minute(sold) * 60
                + F.second(sold))
     day = lambda at: F.floor(F.col(at) / 86400)
-    p = payloads.withColumn("_p", parse_payload("body")).where(is_successful("http_status", "_p"))
+    p = with_payload(payloads, "_p").where(is_successful("http_status", "_p"))
     readings = (p.groupBy(city_key("requested_key").alias("city"), F.col("_p.dt").alias("_dt"))
                 .agg(F.min_by(F.struct(kelvin_to_celsius("_p.main.temp", None).alias("temp_c"), F.col("_p.main.humidity").alias("humidity")),
                               F.struct("fetched_at", "fetch_id")).alias("_w"))
@@ -359,7 +359,7 @@ def daily_weather_by_city(payloads: DataFrame) -> DataFrame:
     Usable payloads: HTTP 200 with numeric ``dt`` and ``main.temp``.  A repeated
     observation counts from its earliest fetch (fetched_at, then fetch_id).
     """
-    p = payloads.withColumn("_p", parse_payload("body"))
+    p = with_payload(payloads, "_p")
     ok = p.where((F.col("http_status") == 200) & F.col("_p.dt").isNotNull() & F.col("_p.main.temp").isNotNull())
     obs = ok.select(F.col("_p.id").alias("_city_id"), F.col("_p.dt").alias("_dt"),
                     F.struct("fetched_at", "fetch_id").alias("_o"),

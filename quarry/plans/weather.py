@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from quarry.functions.geo import geojson_point, srid_point
 from quarry.functions.numeric import exact_avg
 from quarry.functions.weather import (city_key, first_condition, flat_daily_row, kelvin_to_celsius,
-                                      observation_struct, parse_payload, is_successful, with_defaults)
+                                      is_successful, observation_struct, with_defaults, with_payload)
 from quarry.functions.time import utc_date
 from quarry.operators.aggregate import load_audit
 from quarry.operators.clean import cast_all_or_nothing, dedupe_keep_first, drop_null_rows
 from quarry.operators.rank import latest_per_key
+from quarry.operators.sphere import nearest_on_sphere
+from quarry.session import materialize
 from quarry.sources.tables import ORDER_FILE, ORDER_ROW, read_table
 
 OBSERVATION_COLUMNS = ["city", "obs_time", "ingest_time", "main", "wind", "clouds_pct", "visibility_m", "weather"]
@@ -33,7 +35,7 @@ def parsed(payloads: DataFrame) -> DataFrame:
     """
     if "p" in payloads.columns and "ok" in payloads.columns:
         return payloads
-    return (payloads.withColumn("p", parse_payload("body"))
+    return (with_payload(payloads)
             .withColumn("ok", is_successful("http_status", "p")))
 
 
@@ -251,6 +253,25 @@ def locations_without_reports(locations: DataFrame, payloads: DataFrame) -> Data
     return loc.join(keys.distinct(), "_key", "left_anti").select("city_name", "latitude", "longitude")
 
 
+def nearest_reporting_city(locations: DataFrame, payloads: DataFrame) -> DataFrame:
+    """For each location without reports the nearest city that has them, its distance in km and its temperature.
+
+    Locations and cities with impossible coordinates take no part.  Without any valid
+    city the three are NULL.
+    """
+    valid = lambda lat, lon: (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    latest = materialize(latest_weather_per_city(payloads).where(F.col("city_key").isNotNull()))
+    missing = (locations.withColumn("_key", F.lower(F.trim("city_name")))
+               .join(latest.select(F.col("city_key").alias("_key")), "_key", "left_anti")
+               .where(valid("latitude", "longitude")).select("city_name", "latitude", "longitude"))
+    cities = latest.where(valid("lat", "lon"))
+    nearest = nearest_on_sphere(missing, cities.select("city_key", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")),
+                                "city_name", "city_key")
+    found = nearest.join(cities.select("city_key", "temperature"), "city_key")
+    return (missing.select("city_name").join(found, "city_name", "left")
+            .select("city_name", F.col("city_key").alias("nearest_city"), "distance_km", "temperature"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -307,6 +328,10 @@ def stale_weather_cities_job(spark: SparkSession, root: str) -> DataFrame:
     return stale_weather_cities(_payloads(spark, root))
 
 
+def nearest_reporting_city_job(spark: SparkSession, root: str) -> DataFrame:
+    return nearest_reporting_city(_locations(spark, root), _payloads(spark, root))
+
+
 def locations_without_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return locations_without_reports(_locations(spark, root), _payloads(spark, root))
 
@@ -419,6 +444,16 @@ LOCATIONS_WITHOUT_REPORTS_SQL = "WITH " + LOCATIONS_CTE + ", " + SUCCESSFUL_PAYL
 SELECT city_name, latitude, longitude FROM locations
 WHERE lower(trim(city_name)) NOT IN (SELECT city_key FROM ok WHERE city_key IS NOT NULL)"""
 
+NEAREST_REPORTING_CITY_SQL = ("WITH missing AS (" + LOCATIONS_WITHOUT_REPORTS_SQL + "), latest AS (" + LATEST_WEATHER_PER_CITY_SQL + """),
+pairs AS (
+  SELECT m.city_name, l.city_key, l.temperature,
+         2 * 6371 * asin(least(1, sqrt(sin(radians(l.lat - m.latitude) / 2) ** 2 + cos(radians(m.latitude)) * cos(radians(l.lat))
+                                       * sin(radians(l.lon - m.longitude) / 2) ** 2))) AS km
+  FROM (SELECT * FROM missing WHERE abs(latitude) <= 90 AND abs(longitude) <= 180) m
+  LEFT JOIN (SELECT * FROM latest WHERE abs(lat) <= 90 AND abs(lon) <= 180) l ON true)
+SELECT city_name, city_key AS nearest_city, km AS distance_km, temperature FROM pairs
+QUALIFY row_number() OVER (PARTITION BY city_name ORDER BY round(km, 6), city_key) = 1""")
+
 STALE_WEATHER_CITIES_SQL = "WITH " + SUCCESSFUL_PAYLOADS_CTE + """,
 per_city AS (SELECT city_key, max(fetched_at) AS last_fetched_at FROM ok GROUP BY 1),
 behind AS (SELECT city_key, last_fetched_at,

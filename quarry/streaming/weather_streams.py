@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import EXACT
 from quarry.functions.time import utc_date
-from quarry.functions.weather import is_successful, parse_payload, with_defaults
+from quarry.functions.weather import is_successful, with_defaults, with_payload
 from quarry.plans.weather import (DAILY_COLUMNS, FETCH_ORDER, OBSERVATION_COLUMNS, daily_rows,
                                   store_new_observations)
 from quarry.operators.clean import dedupe_keep_first
@@ -69,7 +69,7 @@ def observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, ch
 
 def payload_time_range(payloads: DataFrame) -> tuple[int | None, int | None]:
     """Smallest and largest observation time (epoch seconds) among successful payloads."""
-    ok = payloads.withColumn("p", parse_payload("body")).where(is_successful("http_status", "p"))
+    ok = with_payload(payloads).where(is_successful("http_status", "p"))
     row = ok.agg(F.min("p.dt"), F.max("p.dt")).first()
     return row[0], row[1]
 
@@ -123,7 +123,7 @@ def latest_weather_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     the cities a batch changed; the sink logs them per batch.
     """
     stream = file_stream(spark, landing_dir, WEATHER_PAYLOADS, max_files_per_trigger)
-    p = stream.withColumn("p", parse_payload("body"))
+    p = with_payload(stream)
     ok = p.where(is_successful("http_status", "p"))
     d = with_defaults("p")
     row = F.struct(d["city_name"].alias("city_name"), F.timestamp_seconds("p.dt").alias("obs_time"),
