@@ -1,9 +1,9 @@
 """Streaming weather jobs: the keep-first observation store, newest report per
 city, daily statistics and the upserted daily weather table.
 
-No watermark is used: a late payload still inserts its new observation or
-updates its day, as the batch jobs would, so results equal the batch jobs
-over the whole log.
+Only the expiring observation store uses a watermark.  In all others a late payload
+still inserts its new observation or updates its day, as the batch jobs would, so results
+equal the batch jobs over the whole log.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import EXACT
 from quarry.functions.time import utc_date
 from quarry.functions.weather import is_successful, with_defaults, with_payload
-from quarry.plans.weather import (DAILY_COLUMNS, FETCH_ORDER, OBSERVATION_COLUMNS, daily_rows,
-                                  store_new_observations)
+from quarry.plans.weather import (DAILY_COLUMNS, FETCH_ORDER, OBSERVATION_COLUMNS, daily_rows, observations_of,
+                                  store_new_observations, successful)
 from quarry.operators.clean import dedupe_keep_first
 from quarry.operators.rank import latest_per_key
 from quarry.sources.schemas import WEATHER_PAYLOADS
@@ -42,23 +42,12 @@ def observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, ch
     With ``stats_dir``, each batch also logs per-day partial temperature
     aggregates of the observations it inserted (see ``read_daily_stats``).
     """
-    empty = spark.createDataFrame([], _observation_schema(spark))
-    init_log(spark, store_dir, empty.schema)
+    empty = init_store(spark, store_dir)
     if stats_dir:
         init_log(spark, stats_dir, _partials(empty).schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        payloads = _payloads(batch).persist()
-        # Only stored observations inside this batch's time range can clash; the range filter
-        # reaches the Parquet scan, whose statistics skip files of other periods.
-        lo, hi = payload_time_range(payloads)
-        stored = read_log(spark, store_dir, before=batch_id).select(*OBSERVATION_COLUMNS)
-        if lo is not None:
-            stored = stored.where(F.col("obs_time").between(F.timestamp_seconds(F.lit(lo)),
-                                                            F.timestamp_seconds(F.lit(hi))))
-        new = store_new_observations(stored, payloads).sortWithinPartitions("obs_time")
-        write_batch(new, store_dir, batch_id)
-        payloads.unpersist()
+        insert_observations(spark, store_dir, _payloads(batch), batch_id)
         if stats_dir:
             inserted = read_log(spark, store_dir).where(F.col(BATCH) == batch_id)
             write_batch(_partials(inserted), stats_dir, batch_id)
@@ -67,6 +56,45 @@ def observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, ch
     return start(stream, per_batch, checkpoint_dir, trigger or PAYLOAD_INTERVAL)
 
 
+def init_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Create the observation store if absent; returns an empty table of observations."""
+    empty = spark.createDataFrame([], _observation_schema(spark))
+    init_log(spark, store_dir, empty.schema)
+    return empty
+
+
+def insert_observations(spark: SparkSession, store_dir: str, payloads: DataFrame, batch_id: int) -> None:
+    """Store a batch's observations whose keys no earlier batch stored."""
+    payloads = payloads.persist()
+    # Only stored observations inside this batch's time range can clash; the range filter
+    # reaches the Parquet scan, whose statistics skip files of other periods.
+    lo, hi = payload_time_range(payloads)
+    stored = read_log(spark, store_dir, before=batch_id).select(*OBSERVATION_COLUMNS)
+    if lo is not None:
+        stored = stored.where(F.col("obs_time").between(F.timestamp_seconds(F.lit(lo)), F.timestamp_seconds(F.lit(hi))))
+    write_batch(store_new_observations(stored, payloads).sortWithinPartitions("obs_time"), store_dir, batch_id)
+    payloads.unpersist()
+
+
+def expiring_observation_stream(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, lateness: str,
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """The observation store for a feed whose repeats come within ``lateness`` (such as ``2 days``) of the newest observation.
+
+    Open observations wait in streaming state and are stored, each once and from its earliest
+    fetch, when the newest observation is ``lateness`` ahead of them; then their state
+    expires.  No batch looks into the store, whatever its size, but payloads that come
+    later than that are dropped.
+    """
+    init_store(spark, store_dir)
+    stream = observations_of(successful(file_stream(spark, landing_dir, WEATHER_PAYLOADS, max_files_per_trigger)))
+    kept = F.struct(*[c for c in OBSERVATION_COLUMNS if c != "obs_time"])
+    first = (stream.withWatermark("obs_time", lateness).groupBy("_cid", "obs_time")
+             .agg(F.min_by(kept, F.struct(*FETCH_ORDER)).alias("_first")).select("obs_time", "_first.*").select(*OBSERVATION_COLUMNS))
+    writer = (first.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: write_batch(batch, store_dir, batch_id))
+              .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or PAYLOAD_INTERVAL)))
+    return writer.start()
+
+
 def payload_time_range(payloads: DataFrame) -> tuple[int | None, int | None]:
     """Smallest and largest observation time (epoch seconds) among successful payloads."""
     ok = with_payload(payloads).where(is_successful("http_status", "p"))
