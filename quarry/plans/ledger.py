@@ -45,7 +45,7 @@ def load_delivery(spark: SparkSession, ledger: str, lines: DataFrame) -> None:
     touched = [r[0] for r in dates.collect()]
     entries = upsert(held.where(F.col(STORED_BY).isin(touched)), news, ["sale_id"], ["_order"])
     merged = entries.withColumn("first_report", F.coalesce("first_report", "_reported")).drop("_reported", "_order")
-    replace_partitions(merged, ledger, STORED_BY, touched)
+    replace_partitions(merged, ledger, STORED_BY, touched, "sale_id")
 
 
 def restated_revenue(entries: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,18 +40,21 @@ def read_snapshot(spark: SparkSession, path: str, column: str) -> DataFrame | No
     return spark.read.schema(fields).option("basePath", f"{path}/data").parquet(*folders).select(fields.fieldNames())
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, touched: Collection[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, touched: Collection[str], key: str) -> None:
     """Replace the partitions ``touched`` of the table at ``path`` by the rows of ``df``, creating the table if absent.
 
-    ``df`` may only hold rows of touched partitions; those without rows vanish.  Partition
+    ``df`` may only hold rows of touched partitions; those without rows vanish.  Tasks write
+    ranges of ``column`` and ``key``, so a large partition is shared between them.  Partition
     values must be usable as folder names.  Of two loads that start from the same list,
     the later one fails and changes nothing.
     """
     spark = df.sparkSession
     version, held = _newest_list(spark, path)
     load = f"v{uuid.uuid4().hex}"
-    df.hint("rebalance", column).write.partitionBy(column).parquet(f"{path}/data/load={load}")
-    written = spark.read.schema(df.schema).parquet(f"{path}/data/load={load}").select(column).distinct().collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = Observation()
+    rows = df.repartitionByRange(tasks, column, key).observe(written, F.collect_set(column).alias("values"))
+    rows.write.partitionBy(column).parquet(f"{path}/data/load={load}")
     kept = [(r["value"], r["load"], df.schema.json()) for r in held if r["value"] not in touched]
-    new = [(r[0], load, df.schema.json()) for r in written]
+    new = [(value, load, df.schema.json()) for value in written.get["values"]]
     spark.createDataFrame(kept + new, _LIST).coalesce(1).write.parquet(f"{path}/lists/version={version + 1}")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.plans import weather
 from quarry.sources.tables import read_table
-from quarry.streaming import sales_streams, weather_streams
+from quarry.streaming import polling, sales_streams, weather_streams, weather_watch
+from quarry.streaming.batch_log import read_log
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -93,3 +96,55 @@ def test_sales_dedupe_stream_equals_batch(spark, small_dir, scratch_dir):
     want = sales_streams.first_line_per_sale(
         with_pos.withColumn("_src_file", F.lit("f")).withColumnRenamed("_pos", "_src_row"))
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def made_up_payloads(spark, days):
+    """One city's reports every hour, each fetched twice, and another city's that stop after five hours."""
+    body = '{{"id":{},"dt":{},"name":"x","main":{{"temp":280.0}}}}'
+    rows = []
+    for hour in range(24 * days):
+        for again in (0, 600):
+            time = 1_700_006_400 + 3600 * hour
+            rows += [(len(rows) + k, city, time + again, 200, body.format(k, time)) for k, city in enumerate(["A", " b"]) if k == 0 or hour < 5]
+    frame = spark.createDataFrame(rows, "fetch_id long, requested_key string, fetched_at long, http_status int, body string")
+    return frame.withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
+
+
+def test_expiring_store_keeps_little_state(spark, scratch_dir):
+    payloads, landing = made_up_payloads(spark, 12), f"{scratch_dir}/landing"
+    land(payloads, ["fetched_at", "fetch_id"], 6, landing)
+    query = weather_streams.expiring_observation_stream(spark, landing, f"{scratch_dir}/store", f"{scratch_dir}/ckpt", "1 day", {"availableNow": True}, 1)
+    query.awaitTermination()
+    waiting = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(waiting) < 24 * 6 and waiting[-1] <= 25  # of 293 observations
+    latest = F.timestamp_seconds(F.lit(1_700_006_400 + 3600 * (24 * 11 - 2)))
+    got = weather_streams.read_observation_store(spark, f"{scratch_dir}/store").where(F.col("obs_time") < latest)
+    want = weather.ingest_weather_observations(payloads).where(F.col("obs_time") < latest)
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_a_silence_is_reported_once_while_it_lasts(spark, scratch_dir):
+    payloads = made_up_payloads(spark, 2)
+    sinks = [f"{scratch_dir}/{name}" for name in ("silences", "cities", "ckpt")]
+    run_twice(lambda landing, _: weather_watch.outage_stream(spark, landing, *sinks, {"availableNow": True}, 1), payloads,
+              ["fetched_at", "fetch_id"], scratch_dir)
+    logged = read_log(spark, sinks[0]).collect()
+    assert [(r.city_key, r.resumed_at) for r in logged] == [("b", None)] and logged[0].batch_id < 5
+
+
+def test_restarted_polling_repeats_no_request(spark, scratch_dir):
+    """A made-up service that answers every request with its times and notes it in a file."""
+    asked = f"{scratch_dir}/asked"
+    os.makedirs(asked)
+
+    def answer(start, end):
+        open(f"{asked}/{start}-{end}", "x").close()  # fails if the request was made before
+        yield pa.RecordBatch.from_pydict({"start": [start], "end": [end]})
+
+    source = polling.polling_source("made_up_service", T.StructType().add("start", "long").add("end", "long"), answer, 60, 600, requests=3)
+    for until in (1000, 1000, 1490):
+        (polling.poll(spark, source, until).writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ckpt")
+         .trigger(availableNow=True).start(f"{scratch_dir}/out").awaitTermination())
+    found = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/out").collect()))
+    assert found[0][0] == 600 and found[-1][1] == 1440 and all(a[1] == b[0] for a, b in zip(found, found[1:]))
+    assert len(os.listdir(asked)) == len(found)
