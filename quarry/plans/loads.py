@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from quarry.plans import forecast, hospital, retail, sales, staff, weather
+from quarry.plans import apps, forecast, hospital, retail, sales, staff, trips, weather
 from quarry.session import fresh_subdir, materialize
 from quarry.sources.tables import read_table
 
@@ -277,3 +277,44 @@ def patient_registry_job(spark: SparkSession, root: str) -> DataFrame:
     table = fresh_subdir(spark, "patient-registry")
     upsert_patient_registry(spark, read_table(spark, root, "hospital_docs"), table)
     return latest_version(spark, table)[0]
+
+
+def app_report_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """The headline row, written with the tables of the app-store report."""
+    out = fresh_subdir(spark, "app-report")
+    apps.write_app_store_report(read_table(spark, root, "app_listings"), out)
+    return spark.read.parquet(f"{out}/app_store_report")
+
+
+def trip_report_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """The headline row, written with the tables of the ride report."""
+    out = fresh_subdir(spark, "trip-report")
+    trips.write_trip_report(read_table(spark, root, "ride_trips"), out)
+    return spark.read.parquet(f"{out}/trip_report")
+
+
+def raw_trip_report_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cities of uncleaned trips, written with their busiest locations, payment counts and top fares."""
+    out = fresh_subdir(spark, "raw-trip-report")
+    trips.write_raw_trip_report(read_table(spark, root, "ride_trips"), out)
+    return spark.read.parquet(f"{out}/trip_report_raw")
+
+
+def daily_weather_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily weather table after a load that appends a row for every fetch."""
+    out = fresh_subdir(spark, "daily-weather-rows")
+    append_daily_table(spark, read_table(spark, root, "weather_payloads"), out)
+    return spark.read.parquet(out)
+
+
+def daily_weather_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily weather table after an upsert on date and city."""
+    table = fresh_subdir(spark, "daily-weather")
+    upsert_daily_table(spark, read_table(spark, root, "weather_payloads"), table)
+    return latest_version(spark, table)[0].select(*weather.DAILY_COLUMNS)
+
+
+def role_blockers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Roles that employees still hold; ``job_roles`` without the others is written."""
+    delete_unreferenced_roles(spark, root, fresh_subdir(spark, "job-roles"))
+    return staff.role_delete_blockers_job(spark, root)

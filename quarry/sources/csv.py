@@ -44,10 +44,13 @@ def read_csv_inferred(spark: SparkSession, path: str, na_tokens: Sequence[str] =
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
-    """Header CSV with an explicit schema applied by position; unparsable fields and ``na_tokens`` become NULL."""
+                   na_tokens: Sequence[str] = NA_TOKENS, line_breaks: bool = False) -> DataFrame:
+    """Header CSV with an explicit schema applied by position; unparsable fields and ``na_tokens`` become NULL.
+
+    With ``line_breaks`` quoted texts may hold some; each file is then read by one task.
+    """
     texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = _nullify(spark.read.schema(texts).option("header", True).option("escape", '"').csv(path), na_tokens)
+    raw = _nullify(spark.read.schema(texts).option("header", True).option("escape", '"').option("multiLine", line_breaks).csv(path), na_tokens)
 
     def typed(f: T.StructField):
         c = F.col(f.name)

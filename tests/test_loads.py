@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from quarry.plans import loads, weather
+from quarry.plans import apps, loads, trips, weather
+from quarry.sources.csv import read_csv_typed, write_csv
 from quarry.sources.tables import read_table
 from tests.compare import assert_same_rows, spark_rows
 
@@ -125,3 +126,19 @@ def test_daily_upsert_keeps_newest_fetch_when_older_arrives_late(spark):
     assert len(after_late) == 1 and after_late[0]["temp_c"] == 27.0
     replay = weather.load_daily_weather(newer, weather.load_daily_weather(newer)).collect()
     assert len(replay) == 1 and replay[0]["temp_c"] == 27.0
+
+
+def test_texts_with_line_breaks_stay_whole(spark, scratch_dir):
+    """Made-up texts that a line-by-line reader would tear apart."""
+    rows = [(1, "a\nb"), (2, 'say "x",\r\n y '), (3, None), (4, "NaN")]
+    table = spark.createDataFrame(rows, "id int, text string")
+    write_csv(table, f"{scratch_dir}/csv")
+    found = read_csv_typed(spark, f"{scratch_dir}/csv", table.schema, line_breaks=True)
+    assert sorted(map(tuple, found.collect())) == [*rows[:3], (4, None)]
+
+
+def test_reports_write_all_their_tables(spark, tiny_dir, scratch_dir):
+    apps.write_app_store_report(read_table(spark, tiny_dir, "app_listings"), f"{scratch_dir}/apps")
+    trips.write_raw_trip_report(read_table(spark, tiny_dir, "ride_trips"), f"{scratch_dir}/trips")
+    assert len(os.listdir(f"{scratch_dir}/apps")) == 8 and len(os.listdir(f"{scratch_dir}/trips")) == 5
+    assert all(spark.read.parquet(f"{scratch_dir}/{d}/{t}").count() for d in ("apps", "trips") for t in os.listdir(f"{scratch_dir}/{d}"))
