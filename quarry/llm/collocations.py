@@ -25,10 +25,10 @@ _BREAKS, _BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(_BLANKS)] = 1
 _KINDS[list(_BREAKS)] = 2
-_SLICE_BYTES = 32 << 20
-# Bits of the filter of frequent fingerprints: 16 MB whatever the corpus.  A fuller filter lets more rare phrases
+_SLICE_BYTES = 4 << 20
+# Bits of the filter of frequent fingerprints: 8 MB whatever the corpus.  A fuller filter lets more rare phrases
 # be counted and changes no result.
-_FILTER_BITS, _FILTER_ROW = 27, 1 << 15
+_FILTER_BITS, _FILTER_ROW = 26, 1 << 15
 # Fingerprints that meet in one group of the shuffle.
 _GROUP = 1 << 21
 

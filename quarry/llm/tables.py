@@ -53,12 +53,13 @@ def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The batches cut into slices of about ``most_bytes`` of whole texts, with A-Z lower-cased and null texts empty."""
     for batch in batches:
-        texts = pc.ascii_lower(batch.column("text").cast(pa.large_string()).fill_null(""))
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else []
+        texts = batch.column("text").cast(pa.large_string()).fill_null("")  # shares the letters unless a text is null
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         done = 0
         while done < batch.num_rows:
             stop = max(done + 1, int(np.searchsorted(ends, (ends[done - 1] if done else 0) + most_bytes, side="right")))
-            yield batch.slice(done, stop - done), texts.slice(done, stop - done)
+            # Only the slice is copied: a batch of long texts is large already.
+            yield batch.slice(done, stop - done), pc.ascii_lower(texts.slice(done, stop - done))
             done = stop
 
 

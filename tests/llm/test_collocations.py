@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quarry.llm import collocations, fingerprints
+from quarry.llm import collocations, fingerprints, tables
 
 
 def mined(rows, most=2000, least=10):
@@ -74,6 +74,18 @@ def test_words_are_compared_to_their_last_letter():
     assert same.tolist() == [named[i] == named[j] for i, j in every]
 
 
+def test_texts_cut_into_slices_stay_whole():
+    """Slices of a few letters, also behind a null and a text longer than a slice."""
+    texts = ["Ab ü", None, "", "x" * 50, "C d", "É", "last"]
+    slices = list(tables.text_slices(iter([pa.RecordBatch.from_pydict({"text": texts, "n": range(7)})]), 8))
+    assert len(slices) > 3 and [n for b, _ in slices for n in b.column("n").to_pylist()] == list(range(7))
+    found = []
+    for _, part in slices:
+        letters, bounds = tables.letters(part)
+        found += [letters[a:b].tobytes().decode() for a, b in zip(bounds, bounds[1:])]
+    assert found == ["ab ü", "", "", "x" * 50, "c d", "É", "last"]
+
+
 def test_fingerprints_do_not_depend_on_the_place():
     values = np.frombuffer(b"abcabcxabc", np.uint8)
     a, b, c, d = fingerprints.of_parts(values, np.array([0, 3, 4, 7]), np.array([3, 6, 7, 10])).tolist()
