@@ -82,6 +82,8 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
     ``shorter`` is the filter of phrases one word shorter.  Fingerprints travel in sorted
     blocks, one for each of 2 ** ``group_bits`` groups, and repeat in a block as often as
     they occur, up to ``least`` times: more can't change whether a phrase is frequent.
+    Of each, 32 bits after those of its group are sent.  Phrases that share them may pass the
+    filter without being frequent, which costs time but changes no result.
     """
     known = docs.sparkSession.sparkContext.broadcast(shorter)
 
@@ -95,14 +97,15 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
             codes = np.sort(codes[there])
             codes = codes[np.concatenate([np.ones(min(least, len(codes)), bool), codes[least:] != codes[:-least]])]
             bounds = np.searchsorted(codes, np.arange(1 << group_bits, dtype=np.uint64) << np.uint64(64 - group_bits)) if group_bits else [0]
+            short = (codes << np.uint64(group_bits) >> np.uint64(32)).astype(np.uint32)
             for group, (low, high) in enumerate(zip(bounds, [*bounds[1:], len(codes)])):
                 if low < high:
-                    yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [codes[low:high].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [short[low:high].tobytes()]})
 
     def frequent(rows: pa.Table) -> pa.Table:
-        codes = np.sort(np.concatenate([np.frombuffer(b.as_buffer(), np.uint64) for b in rows.column("codes")]))
+        codes = np.sort(np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in rows.column("codes")]))
         often = codes[least - 1:][codes[least - 1:] == codes[:len(codes) - least + 1]]
-        place = np.unique(often >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        place = np.unique((rows.column("group")[0].as_py() << 32 | often.astype(np.int64)) >> group_bits + 32 - _FILTER_BITS)
         return pa.table({"row": place // _FILTER_ROW, "bit": place % _FILTER_ROW})
 
     found = (docs.mapInArrow(count, "group int, codes binary").groupBy("group").applyInArrow(frequent, "row long, bit long")

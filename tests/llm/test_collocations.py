@@ -51,6 +51,12 @@ def test_phrases_match_plain_counts(spark):
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
 
 
+def test_many_groups_give_the_same_filter(spark):
+    docs = spark.createDataFrame([(t, lang or "und") for t, lang in made_up_texts()], "text string, lang string")
+    few, many = (collocations.frequent_filter(docs, 2, 10, None, bits) for bits in (0, 5))
+    assert few.any() and (few == many).all()
+
+
 def test_scores_of_large_counts_are_exact(spark):
     a, l, r = 10 ** 12 + 1, 10 ** 13 + 3, 10 ** 12 + 7
     row = spark.createDataFrame([(a, l, r)], "a long, l long, r long").select(*[F.col(c).cast("decimal(14,0)").alias(c) for c in "alr"])
