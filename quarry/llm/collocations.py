@@ -31,6 +31,8 @@ _SLICE_BYTES = 4 << 20
 _FILTER_BITS, _FILTER_ROW = 26, 1 << 15
 # Fingerprints that meet in one group of the shuffle.
 _GROUP = 1 << 21
+# Fingerprints that a task gathers before it sends them.
+_WAITING = 3 << 20
 
 
 @dataclass
@@ -87,20 +89,30 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
     """
     known = docs.sparkSession.sparkContext.broadcast(shorter)
 
+    def capped(blocks: list[np.ndarray]) -> np.ndarray:
+        codes = np.sort(np.concatenate(blocks))
+        return codes[np.concatenate([np.ones(min(least, len(codes)), bool), codes[least:] != codes[:-least]])]
+
+    def dealt(codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        bounds = np.searchsorted(codes, np.arange(1 << group_bits, dtype=np.uint64) << np.uint64(64 - group_bits)) if group_bits else [0]
+        short = (codes << np.uint64(group_bits) >> np.uint64(32)).astype(np.uint32)
+        for group, (low, high) in enumerate(zip(bounds, [*bounds[1:], len(codes)])):
+            if low < high:
+                yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [short[low:high].tobytes()]})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = [np.zeros(0, np.uint64)]
         for batch, texts in tables.text_slices(batches, _SLICE_BYTES):
             words = read_words(batch, texts)
             codes, there = words.phrases(length)
             if known.value is not None:
                 frequent = _held(known.value, words.phrases(length - 1)[0])
                 there &= frequent[:-1] & frequent[1:]
-            codes = np.sort(codes[there])
-            codes = codes[np.concatenate([np.ones(min(least, len(codes)), bool), codes[least:] != codes[:-least]])]
-            bounds = np.searchsorted(codes, np.arange(1 << group_bits, dtype=np.uint64) << np.uint64(64 - group_bits)) if group_bits else [0]
-            short = (codes << np.uint64(group_bits) >> np.uint64(32)).astype(np.uint32)
-            for group, (low, high) in enumerate(zip(bounds, [*bounds[1:], len(codes)])):
-                if low < high:
-                    yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [short[low:high].tobytes()]})
+            waiting.append(capped([codes[there]]))
+            if sum(map(len, waiting)) > _WAITING:
+                yield from dealt(capped(waiting))
+                waiting = [np.zeros(0, np.uint64)]
+        yield from dealt(capped(waiting))
 
     def frequent(rows: pa.Table) -> pa.Table:
         codes = np.sort(np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in rows.column("codes")]))
@@ -191,7 +203,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
         for batch, texts in tables.text_slices(batches, _SLICE_BYTES):
             words = read_words(batch, texts)
             langs = pa.array(words.langs, pa.string())
-            yield rows(langs, pa.array([""] * len(langs)), 0, np.bincount(words.lang, minlength=len(langs)))
+            yield rows(langs, pa.array([""] * len(langs)), np.bincount(words.lang, minlength=len(langs)))
             word = np.empty(len(words.codes), np.int64)
             for some, first in same_occurrences(words.codes, _same_letters(words)):
                 word[some] = first
@@ -210,15 +222,14 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
                 for _, first in same_occurrences(codes[at], same):
                     first, counts = np.unique(first, return_counts=True)
                     if len(first):
-                        yield rows(langs.take(pa.array(words.lang[at[first]])), _phrase_texts(words, at[first], length), length, counts)
+                        yield rows(langs.take(pa.array(words.lang[at[first]])), _phrase_texts(words, at[first], length), counts)
 
-    def rows(lang: pa.Array, phrase: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(lang), length, np.int32)), pa.array(counts.astype(np.int64))],
-                                          ["lang", "phrase", "words", "count"])
+    def rows(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([lang, phrase, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
 
-    found = docs.mapInArrow(write, "lang string, phrase string, words int, count long")
-    return (found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-            .where((F.col("count") >= least) | (F.col("words") == 0)))
+    found = docs.mapInArrow(write, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return (found.where((F.col("count") >= least) | (F.col("phrase") == ""))
+            .withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))))
 
 
 def mine_collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int = 10, inside_percent: int = 50) -> DataFrame:
@@ -247,8 +258,9 @@ def mine_collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least
     counts = lambda name, count: known.where(F.col("words").between(1, longest - 1)).select("lang", F.col("phrase").alias(name), F.col("count").alias(count))
 
     cuts = (candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
-            .select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("_first"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("_rest"))
+            .select("lang", "a", "k", part(F.lit(1), F.col("k")).alias("_first"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("_rest"))
             .join(counts("_first", "l"), ["lang", "_first"]).join(counts("_rest", "r"), ["lang", "_rest"])
+            .withColumn("phrase", F.concat_ws(" ", "_first", "_rest"))
             .withColumns({"_square": exact("a") * exact("a") * F.lit(1_000_000), "_product": exact("l") * exact("r")})
             .withColumn("score", F.expr("_square div _product")))
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("_worst"))
