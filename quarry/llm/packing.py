@@ -9,6 +9,7 @@ packed by the same knapsack over the remaining counts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,19 +21,21 @@ from pyspark.sql import functions as F
 from quarry.llm import tables, tokens
 from quarry.session import materialize
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = "doc_id long, piece int, start long, length long"
 _PLACE = "sequence_id long, offset long"
 # Pricing rounds and step of the multiplicative weights.
 _ROUNDS, _STEP = 600, 0.3
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
+                  checksums: bool = False) -> DataFrame:
     """Token ids of ``doc_id``, ``text`` with an end id, cut into pieces of at most ``capacity``.
 
     Only longer documents are cut; their first piece takes the odd length.  Returns
     ``doc_id``, ``piece``, ``start`` (ids of the document before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit integers).  A null text is empty and has
-    only its end id.  Repeated rows give repeated pieces; other columns are ignored.
+    ``ids`` (little-endian unsigned 32-bit integers), or with ``checksums`` only their
+    CRC-32, ``ids_crc32``, so that no ids leave the Python workers.  A null text is empty
+    and has only its end id.  Repeated rows give repeated pieces; other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,12 +49,17 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
             start = np.where(piece > 0, odd + (piece - 1) * capacity, 0)
             length = np.where(piece > 0, capacity, odd)
             bounds = np.concatenate([offsets[:-1][document] + start, offsets[-1:]]).astype(np.int32) * 4
-            raw = pa.BinaryArray.from_buffers(pa.binary(), len(document), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+            if checksums:
+                raw, at = memoryview(ids.tobytes()), bounds.tolist()
+                last = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(at, at[1:])], pa.int64())
+            else:
+                last = pa.BinaryArray.from_buffers(pa.binary(), len(document), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start),
-                 pa.array(length), raw], ["doc_id", "piece", "start", "length", "ids"])
+                 pa.array(length), last], ["doc_id", "piece", "start", "length", name])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    name, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, f"{_PIECES}, {name} {kind}")
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -164,5 +172,4 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document stands when they are packed into sequences of 1024 tokens."""
-    pieces = cut_documents(tables.read(spark, root, "documents"), tokens.default_tokenizer())
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pack_pieces(cut_documents(tables.read(spark, root, "documents"), tokens.default_tokenizer(), checksums=True))

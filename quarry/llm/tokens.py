@@ -3,7 +3,8 @@
 Most words of a corpus repeat, so each Python worker keeps the ids of words it has
 met.  A text may be cut before any single space that a non-space character follows:
 the byte-level split pattern always starts a new piece there, so ids of the parts,
-joined, are the ids of the text.
+joined, are the ids of the text.  Special tokens that a text spells out get their
+own ids, as the library gives them.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -73,7 +73,7 @@ class TextEncoder:
         flat = words.flatten()
         coded = flat.dictionary_encode()
         which = coded.indices.to_numpy().astype(np.int64)
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # ten times faster than to_pylist
         which[bounds[:-1]] = len(distinct) + np.arange(len(texts))
         firsts = pc.if_else(odd, texts, flat.take(pa.array(bounds[:-1]))).to_pylist()
         parts = self._after_space(distinct) + self._direct(firsts)

@@ -6,8 +6,8 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import packing, token_files, tokens
@@ -16,7 +16,6 @@ from quarry.llm import packing, token_files, tokens
 @pytest.fixture(scope="module")
 def direct():
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -96,6 +95,19 @@ def test_patterns_hold_the_histogram():
     assert fewest <= sum(times for times, _ in plan) <= 1.02 * fewest
 
 
-def test_checksums_need_no_ids_column(odd_docs):
-    pieces = packing.cut_documents(odd_docs, tokens.default_tokenizer()).select("doc_id", F.crc32("ids").alias("c"), "ids").first()
-    assert pieces.c == zlib.crc32(pieces.ids)
+def test_checksums_are_those_of_the_ids(odd_docs):
+    place = ["doc_id", "piece", "start", "length"]
+    whole = packing.cut_documents(odd_docs, tokens.default_tokenizer(), capacity=128).collect()
+    brief = packing.cut_documents(odd_docs, tokens.default_tokenizer(), capacity=128, checksums=True)
+    assert brief.columns == [*place, "ids_crc32"]
+    assert sorted(map(tuple, brief.collect()), key=str) == sorted(
+        ((*(r[c] for c in place), zlib.crc32(r.ids)) for r in whole), key=str)
+
+
+def test_ids_are_those_of_the_library_around_special_tokens(direct):
+    mark = "<|endoftext|>"
+    texts = [f"a {mark} b", f"a{mark}b", f"{mark} {mark}", f"a  {mark}  b", f"a {mark}", mark, f"stone {mark}, river.\n{mark} x",
+             f"one {mark}{mark} two", "<|endof text|>", "plain, words. And more, it's. 12, !, ,", "", " ", "é. ü, 東京."] * 3
+    encoder = tokens.TextEncoder(tokens.default_tokenizer())
+    ids, offsets = encoder.encode(pa.array(texts, pa.large_string()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [direct(t) for t in texts]
