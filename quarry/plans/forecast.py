@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import exact_sum
 from quarry.functions.time import weekday
 from quarry.plans.retail import (FEATURES, GOLD_KEYS, HORIZON, LAGS, N_LAGS, SERIES, forecast_start, gold_job,
                                  last_gold_date, retail_lag_features, time_split)
@@ -72,6 +73,23 @@ def demand_holdout_predictions(split: DataFrame, model: PipelineModel) -> DataFr
     return score(model, test).select(*GOLD_KEYS, "qty", "prediction")
 
 
+def accuracy_by_series(scored: DataFrame) -> DataFrame:
+    """Summed absolute error over summed demand of each series, for the model and for repeating recent sales.
+
+    ``scored`` holds ``qty``, ``prediction``, ``lag_1`` and ``lag_7``.  ``best`` names the
+    smallest error, ties going to the simpler way.  A series without demand has NULLs.
+    """
+    ways = {"lag_1": "lag_1", "lag_7": "lag_7", "model": "prediction"}
+    total = F.col("total_qty")
+    error = lambda c: exact_sum(F.abs(F.col("qty") - F.col(c).cast("double")))
+    sums = scored.groupBy(*SERIES).agg(F.count("*").alias("test_rows"), F.sum("qty").cast("long").alias("total_qty"),
+                                       *[error(c).alias(f"{way}_error") for way, c in ways.items()])
+    rates = sums.withColumns({f"{way}_error": F.when(total != 0, F.col(f"{way}_error") / total) for way in ways})
+    least = F.least(*[F.col(f"{way}_error") for way in ways])
+    best = F.coalesce(*[F.when(F.col(f"{way}_error") == least, F.lit(way)) for way in ways])
+    return rates.select(*SERIES, "test_rows", "total_qty", "model_error", "lag_1_error", "lag_7_error", best.alias("best"))
+
+
 def demand_model_evaluation(split: DataFrame, model: PipelineModel) -> DataFrame:
     metrics = regression_metrics(demand_holdout_predictions(split, model))
     n_train = split.where(F.col("split") == "train").agg(F.count("*").alias("n_train"))
@@ -134,6 +152,11 @@ def demand_model_evaluation_job(spark: SparkSession, root: str) -> DataFrame:
     return demand_model_evaluation(split, _fitted(spark, split))
 
 
+def forecast_accuracy_by_series_job(spark: SparkSession, root: str) -> DataFrame:
+    split = split_features(gold_job(spark, root))
+    return accuracy_by_series(score(_fitted(spark, split), split.where(F.col("split") == "test")))
+
+
 def demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_job(spark, root)
     split = split_features(gold)

@@ -63,9 +63,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
-def read_csv_strings(spark: SparkSession, path: str, na_tokens: Sequence[str] = ()) -> DataFrame:
-    """Header CSV with every column as text, to be typed later."""
-    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+def read_csv_strings(spark: SparkSession, path: str, na_tokens: Sequence[str] = (), line_breaks: bool = False) -> DataFrame:
+    """Header CSV with every column as text, to be typed later; ``line_breaks`` as in :func:`read_csv_typed`."""
+    df = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+          .option("multiLine", line_breaks).csv(path))
     return _nullify(df, na_tokens) if na_tokens else df.toDF(*[c.strip() for c in df.columns])
 
 
