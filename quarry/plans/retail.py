@@ -16,6 +16,7 @@ from quarry.functions.time import weekday
 from quarry.session import materialize
 from quarry.operators.median import exact_median
 from quarry.operators.rank import lag_features, last_n_per_key
+from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
 SERIES = ["store_id", "sku"]
@@ -57,15 +58,15 @@ def silver_sales(bronze: DataFrame) -> DataFrame:
 def daily_rollup(silver: DataFrame) -> DataFrame:
     """Quantity, revenue and promo count per (sale_date, store_id, sku); rows missing a key are dropped."""
     keyed = silver.where(F.col("sale_date").isNotNull() & F.col("store_id").isNotNull() & F.col("sku").isNotNull())
-    return keyed.groupBy(*GOLD_KEYS).agg(F.sum("qty").cast("long").alias("qty"),
-                                         F.sum("revenue").cast("long").alias("revenue"),
-                                         F.sum("promo").cast("long").alias("promo_count"))
+    return spread(keyed, *GOLD_KEYS).groupBy(*GOLD_KEYS).agg(F.sum("qty").cast("long").alias("qty"),
+                                                            F.sum("revenue").cast("long").alias("revenue"),
+                                                            F.sum("promo").cast("long").alias("promo_count"))
 
 
 def daily_stock(stock: DataFrame) -> DataFrame:
     """Stock per (date, store, sku): the largest non-NULL count among restated snapshots."""
-    return (stock.groupBy(F.col("snapshot_date").alias("sale_date"), "store_id", "sku")
-            .agg(F.max("on_hand").alias("on_hand")))
+    dated = stock.withColumnRenamed("snapshot_date", "sale_date")
+    return spread(dated, *GOLD_KEYS).groupBy(*GOLD_KEYS).agg(F.max("on_hand").alias("on_hand"))
 
 
 def attach_inventory(gold: DataFrame, stock: DataFrame) -> DataFrame:
