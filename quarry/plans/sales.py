@@ -20,6 +20,7 @@ from quarry.operators.clean import dedupe_keep_first, dedupe_rows, fill_constant
 from quarry.operators.constraints import Rule, failed_rules
 from quarry.operators.median import approx_median, exact_median
 from quarry.operators.rank import top_k
+from quarry.session import store
 from quarry.sources.schemas import POS_SALES
 from quarry.sources.tables import ORDER_FILE, ORDER_ROW, read_table
 
@@ -193,7 +194,9 @@ def sales_mart_load(pos_ordered: DataFrame, products: DataFrame, shoppers: DataF
     cust = shoppers.select("customer_id").distinct().withColumn("_customer_known", F.lit(True))
     lines = (lines.join(cust, "customer_id", "left")
              .withColumn("_customer_known", F.coalesce("_customer_known", F.lit(False))))
-    tagged = lines.withColumn("failed_rules", failed_rules(sale_line_rules(customer_known=True)))
+    # Stored, as the joined lines serve both results.
+    tagged = store(lines.select(*SALE_COLUMNS, ORDER_FILE, ORDER_ROW, failed_rules(sale_line_rules(customer_known=True)).alias("failed_rules")),
+                   "checked-sale-lines")
     valid = tagged.where(F.size("failed_rules") == 0)
     first = dedupe_keep_first(valid.select(*SALE_COLUMNS, ORDER_FILE, ORDER_ROW), ["sale_id"], [ORDER_FILE, ORDER_ROW])
     accepted = first.select(
@@ -202,9 +205,11 @@ def sales_mart_load(pos_ordered: DataFrame, products: DataFrame, shoppers: DataF
         parse_timestamp("sold_at").alias("sold_at"), "channel_id", "payment_method_id",
         F.round(F.col("price").cast("decimal(20,6)") * F.col("quantity").cast("decimal(20,0)"), 2)
         .try_cast("decimal(12,2)").alias("line_total"))
-    repeats = (valid.select(*SALE_COLUMNS, ORDER_FILE, ORDER_ROW)
-               .join(first.select(ORDER_FILE, ORDER_ROW), [ORDER_FILE, ORDER_ROW], "left_anti")
-               .withColumn("failed_rules", F.array(F.lit("sale_id_unique"))))
+    place = F.struct(ORDER_FILE, ORDER_ROW)
+    repeated = (valid.groupBy(F.col("sale_id").alias("_sale")).agg(F.min(place).alias("_first"), F.count("*").alias("_n"))
+                .where("_n > 1"))
+    repeats = (valid.join(repeated, F.col("sale_id").eqNullSafe(F.col("_sale"))).where(place != F.col("_first"))
+               .select(*SALE_COLUMNS, ORDER_FILE, ORDER_ROW, F.array(F.lit("sale_id_unique")).alias("failed_rules")))
     rejected = (tagged.where(F.size("failed_rules") > 0).select(*SALE_COLUMNS, ORDER_FILE, ORDER_ROW, "failed_rules")
                 .unionByName(repeats))
     return accepted, rejected

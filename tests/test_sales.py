@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import sales
+from quarry.sources.schemas import POS_SALES
 from tests.compare import assert_matches_sql
 from tests.conftest import duck
 
@@ -70,3 +72,16 @@ def test_hourly_profile_matches_sql(spark, small_dir):
     odd = os.path.join(DATA_DIR, "odd")
     assert_matches_sql(sales.hourly_sales_profile_job(spark, odd), duck(odd), sales.HOURLY_SALES_PROFILE_SQL,
                        ordered=True)
+
+
+def test_sale_lines_are_checked_once(spark):
+    # Made-up till lines: repeated, unknown product, without a sale id.
+    line = lambda row, sale, product=1: (sale, 5, product, 1, 2.0, 3.0, "2024-03-01 10:00:00", 1, 1, "a", row)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POS_SALES.fields) + ", _src_file string, _src_row long"
+    lines = spark.createDataFrame([line(0, 1), line(1, 1), line(2, 2, product=9), line(3, None), line(4, None), line(5, 1)], schema)
+    known = spark.createDataFrame([(1, 5)], "product_id long, customer_id long")
+    accepted, rejected = sales.sales_mart_load(lines, known, known)
+    assert "Join" not in accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert accepted.count() == 2
+    assert sorted(map(tuple, rejected.select("_src_row", F.concat_ws(",", "failed_rules")).collect())) == [
+        (1, "sale_id_unique"), (2, "product_known"), (4, "sale_id_unique"), (5, "sale_id_unique")]
