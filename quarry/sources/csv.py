@@ -70,7 +70,10 @@ def read_csv_strings(spark: SparkSession, path: str, na_tokens: Sequence[str] =
     return _nullify(df, na_tokens) if na_tokens else df.toDF(*[c.strip() for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV files (no index column); spaces and quotes in texts are kept."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+def write_csv(df: DataFrame, path: str, lines_a_file: int = 0) -> None:
+    """Overwrite ``path`` with header CSV files (no index column) of at most ``lines_a_file`` rows, if given.
+
+    Spaces and quotes in texts are kept.
+    """
+    (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", lines_a_file).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
