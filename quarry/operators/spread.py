@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Rows that a task groups, sorts and joins in less than a gigabyte.
-ROWS_A_TASK = 1_000_000
+# Rows that a task groups, sorts and joins in about a quarter of a gigabyte.
+ROWS_A_TASK = 250_000
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -31,3 +31,8 @@ def test_a_task_gets_a_bounded_number_of_rows(spark, monkeypatch):
 def test_small_tables_stay_as_they_are(spark):
     sales = days(spark, 1_000)
     assert spread.spread(sales, "store_id") is sales
+
+
+def test_a_large_table_gets_tasks_of_a_quarter_million_rows_at_most(spark):
+    parts = spread.spread(spark.range(1_200_000), "id").groupBy(F.spark_partition_id()).count()
+    assert parts.agg(F.sum("count"), F.max("count") <= 250_000).first() == (1_200_000, True)
