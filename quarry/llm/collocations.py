@@ -78,6 +78,17 @@ def _held(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as the steps between them: first the lowest bytes of all steps, the highest last."""
+    return np.diff(codes, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(block: bytes | pa.Buffer) -> np.ndarray:
+    """The numbers of a block that :func:`packed` made."""
+    steps = np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarray | None, group_bits: int) -> np.ndarray:
     """A filter of the fingerprints of all phrases of ``length`` words that occur ``least`` times or more.
 
@@ -85,7 +96,8 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
     blocks, one for each of 2 ** ``group_bits`` groups, and repeat in a block as often as
     they occur, up to ``least`` times: more can't change whether a phrase is frequent.
     Of each, 32 bits after those of its group are sent.  Phrases that share them may pass the
-    filter without being frequent, which costs time but changes no result.
+    filter without being frequent, which costs time but changes no result.  A block holds the
+    steps between its fingerprints, which are small, so that it compresses well.
     """
     known = docs.sparkSession.sparkContext.broadcast(shorter)
 
@@ -98,7 +110,7 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
         short = (codes << np.uint64(group_bits) >> np.uint64(32)).astype(np.uint32)
         for group, (low, high) in enumerate(zip(bounds, [*bounds[1:], len(codes)])):
             if low < high:
-                yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [short[low:high].tobytes()]})
+                yield pa.RecordBatch.from_pydict({"group": pa.array([group], pa.int32()), "codes": [packed(short[low:high])]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = [np.zeros(0, np.uint64)]
@@ -115,7 +127,7 @@ def frequent_filter(docs: DataFrame, length: int, least: int, shorter: np.ndarra
         yield from dealt(capped(waiting))
 
     def frequent(rows: pa.Table) -> pa.Table:
-        codes = np.sort(np.concatenate([np.frombuffer(b.as_buffer(), np.uint32) for b in rows.column("codes")]))
+        codes = np.sort(np.concatenate([unpacked(b.as_buffer()) for b in rows.column("codes")]))
         often = codes[least - 1:][codes[least - 1:] == codes[:len(codes) - least + 1]]
         place = np.unique((rows.column("group")[0].as_py() << 32 | often.astype(np.int64)) >> group_bits + 32 - _FILTER_BITS)
         return pa.table({"row": place // _FILTER_ROW, "bit": place % _FILTER_ROW})

@@ -96,3 +96,10 @@ def test_fingerprints_do_not_depend_on_the_place():
     values = np.frombuffer(b"abcabcxabc", np.uint8)
     a, b, c, d = fingerprints.of_parts(values, np.array([0, 3, 4, 7]), np.array([3, 6, 7, 10])).tolist()
     assert a == b == d != c
+
+
+def test_fingerprint_blocks_compress_well():
+    codes = np.sort(np.random.default_rng(3).integers(0, 1 << 32, 50_000, dtype=np.uint32))
+    block = collocations.packed(codes)
+    assert (collocations.unpacked(block) == codes).all()
+    assert len(pa.compress(block, "lz4", asbytes=True)) < 0.85 * len(pa.compress(codes.tobytes(), "lz4", asbytes=True))
