@@ -116,7 +116,7 @@ def retail_lag_features(gold: DataFrame) -> DataFrame:
 
     The first seven rows of each series lack a lag and are dropped.
     """
-    lagged = lag_features(gold, SERIES, "sale_date", "qty", N_LAGS)
+    lagged = lag_features(spread(gold, *SERIES), SERIES, "sale_date", "qty", N_LAGS)
     return (lagged.where(F.col(f"lag_{N_LAGS}").isNotNull())
             .select(*GOLD_KEYS, "qty", "promo_count", "on_hand", *LAGS,
                     weekday("sale_date").alias("dayofweek"), F.month("sale_date").alias("month")))
@@ -314,7 +314,7 @@ def retail_lag_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_holdout_split_job(spark: SparkSession, root: str) -> DataFrame:
-    return demand_holdout_split(retail_lag_features(rollup_job(spark, root).withColumn("on_hand", F.lit(None).cast("double"))))
+    return demand_holdout_split(retail_lag_features(materialize(rollup_job(spark, root)).withColumn("on_hand", F.lit(None).cast("double"))))
 
 
 def forecast_grid_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,13 @@ def test_a_task_gets_a_bounded_number_of_rows(spark, monkeypatch):
         assert gold.agg(F.count("*"), F.sum("qty"), F.sum("on_hand")).first() == (n, 2 * n, 7 * n)
 
 
+def test_series_are_dealt_over_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_A_TASK", 500)
+    gold = days(spark, 20_000).select("sale_date", "store_id", F.concat("store_id", F.lit("k")).alias("sku"), "qty", F.lit(0).alias("promo_count"), F.lit(7.0).alias("on_hand"))
+    features = retail.retail_lag_features(gold)
+    assert most_rows_in_a_task(features) < 1_500 and features.count() == 200 * 93
+
+
 def test_small_tables_stay_as_they_are(spark):
     sales = days(spark, 1_000)
     assert spread.spread(sales, "store_id") is sales
