@@ -223,7 +223,7 @@ def recursive_forecast_fixed_model(gold: DataFrame, coefficients: Mapping[str, f
 def history_with_forecast(gold: DataFrame, forecast: DataFrame, n: int = HISTORY_DAYS) -> DataFrame:
     """Last ``n`` gold rows of each forecast series (kind history) beside its forecast rows (kind forecast)."""
     forecast_series = forecast.select(*SERIES).distinct()
-    history = (last_n_per_key(gold.join(forecast_series, SERIES, "left_semi"), SERIES, [F.col("sale_date").desc()], n)
+    history = (last_n_per_key(spread(gold, *SERIES).join(forecast_series, SERIES, "left_semi"), SERIES, [F.col("sale_date").desc()], n)
                .select(*SERIES, "sale_date", "qty", F.lit("history").alias("kind")))
     ahead = forecast.select(*SERIES, "sale_date", F.col("forecast_qty").alias("qty"), F.lit("forecast").alias("kind"))
     return history.unionByName(ahead)

@@ -33,6 +33,9 @@ def test_series_are_dealt_over_enough_tasks(spark, monkeypatch):
     gold = days(spark, 20_000).select("sale_date", "store_id", F.concat("store_id", F.lit("k")).alias("sku"), "qty", F.lit(0).alias("promo_count"), F.lit(7.0).alias("on_hand"))
     features = retail.retail_lag_features(gold)
     assert most_rows_in_a_task(features) < 1_500 and features.count() == 200 * 93
+    ahead = retail.recursive_forecast_fixed_model(gold)
+    both = retail.history_with_forecast(gold, ahead)
+    assert most_rows_in_a_task(both.where("kind = 'history'")) < 1_500 and both.count() == 200 * 67
 
 
 def test_small_tables_stay_as_they_are(spark):
