@@ -15,6 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -198,6 +199,12 @@ def _phrase_texts(words: Words, first: np.ndarray, length: int) -> pa.Array:
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(text))
 
 
+def counted(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """Counts of phrases in alphabetical order: neighbours share their first letters, so that the shuffle compresses well."""
+    found = pa.RecordBatch.from_arrays([lang, phrase, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
+    return found.take(pc.sort_indices(phrase))
+
+
 def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``count`` of all phrases of up to ``longest`` words that occur ``least`` times or more.
 
@@ -215,7 +222,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
         for batch, texts in tables.text_slices(batches, _SLICE_BYTES):
             words = read_words(batch, texts)
             langs = pa.array(words.langs, pa.string())
-            yield rows(langs, pa.array([""] * len(langs)), np.bincount(words.lang, minlength=len(langs)))
+            yield counted(langs, pa.array([""] * len(langs)), np.bincount(words.lang, minlength=len(langs)))
             word = np.empty(len(words.codes), np.int64)
             for some, first in same_occurrences(words.codes, _same_letters(words)):
                 word[some] = first
@@ -234,10 +241,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
                 for _, first in same_occurrences(codes[at], same):
                     first, counts = np.unique(first, return_counts=True)
                     if len(first):
-                        yield rows(langs.take(pa.array(words.lang[at[first]])), _phrase_texts(words, at[first], length), counts)
-
-    def rows(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([lang, phrase, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
+                        yield counted(langs.take(pa.array(words.lang[at[first]])), _phrase_texts(words, at[first], length), counts)
 
     found = docs.mapInArrow(write, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return (found.where((F.col("count") >= least) | (F.col("phrase") == ""))

@@ -103,3 +103,8 @@ def test_fingerprint_blocks_compress_well():
     block = collocations.packed(codes)
     assert (collocations.unpacked(block) == codes).all()
     assert len(pa.compress(block, "lz4", asbytes=True)) < 0.85 * len(pa.compress(codes.tobytes(), "lz4", asbytes=True))
+
+
+def test_counts_leave_a_task_in_alphabetical_order():
+    found = collocations.counted(pa.array(["en", "de", "en"]), pa.array(["b c", "über", "a b"]), np.array([3, 1, 2]))
+    assert found.to_pylist() == [{"lang": "en", "phrase": "a b", "count": 2}, {"lang": "en", "phrase": "b c", "count": 3}, {"lang": "de", "phrase": "über", "count": 1}]
