@@ -7,50 +7,29 @@ The model follows the retail notebook's settings: 200 trees, learning rate
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import exact_sum
 from quarry.functions.time import weekday
+from quarry.operators.boosting import BoostedTrees, fit_boosted_trees
 from quarry.plans.retail import (FEATURES, GOLD_KEYS, HORIZON, LAGS, N_LAGS, SERIES, forecast_start, gold_job,
                                  last_gold_date, retail_lag_features, time_split)
-from quarry.session import fresh_subdir, materialize
+from quarry.session import fresh_subdir, store
 
 # Floor of the denominator of the absolute percentage error (machine epsilon).
 EPSILON = 2.220446049250313e-16
 
-# Training rows that one task passes over quickly.
-_ROWS_A_TASK = 50_000
 
+def train_demand_model(train: DataFrame, n_trees: int = 200, learning_rate: float = 0.1, depth: int = 3, seed: int = 42,
+                       features=FEATURES) -> BoostedTrees:
+    """Fit the global model on training rows (target ``qty``)."""
+    return fit_boosted_trees(store(train.select(*features, "qty"), "demand-train"), features, "qty", n_trees, learning_rate, depth, seed)
 
-def demand_pipeline(n_trees: int = 200, learning_rate: float = 0.1, depth: int = 3, seed: int = 42,
-                    features=FEATURES) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=n_trees, stepSize=learning_rate,
-                       maxDepth=depth, seed=seed)
-    return Pipeline(stages=[assembler, gbt])
 
-
-def train_demand_model(train: DataFrame, **params) -> PipelineModel:
-    """Fit the global model on training rows (target ``qty``).
-
-    Trees take hundreds of passes over the rows, so small tables go to few partitions.
-    """
-    data = train.withColumn("label", F.col("qty").cast("double"))
-    data = materialize(data)
-    data = data.coalesce(max(1, data.count() // _ROWS_A_TASK)).persist()
-    try:
-        return demand_pipeline(**params).fit(data)
-    finally:
-        data.unpersist()
-
-
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score(model: BoostedTrees, df: DataFrame) -> DataFrame:
     """Predictions for feature rows, one step ahead from their true lags."""
-    return model.transform(df).drop("features")
+    return model.transform(df)
 
 
 def regression_metrics(df: DataFrame, label: str = "qty", prediction: str = "prediction") -> DataFrame:
@@ -64,11 +43,11 @@ def split_features(gold: DataFrame) -> DataFrame:
     return time_split(retail_lag_features(gold))
 
 
-def fit_on_train(split: DataFrame, **params) -> PipelineModel:
+def fit_on_train(split: DataFrame, **params) -> BoostedTrees:
     return train_demand_model(split.where(F.col("split") == "train"), **params)
 
 
-def demand_holdout_predictions(split: DataFrame, model: PipelineModel) -> DataFrame:
+def demand_holdout_predictions(split: DataFrame, model: BoostedTrees) -> DataFrame:
     test = split.where(F.col("split") == "test")
     return score(model, test).select(*GOLD_KEYS, "qty", "prediction")
 
@@ -90,14 +69,14 @@ def accuracy_by_series(scored: DataFrame) -> DataFrame:
     return rates.select(*SERIES, "test_rows", "total_qty", "model_error", "lag_1_error", "lag_7_error", best.alias("best"))
 
 
-def demand_model_evaluation(split: DataFrame, model: PipelineModel) -> DataFrame:
+def demand_model_evaluation(split: DataFrame, model: BoostedTrees) -> DataFrame:
     metrics = regression_metrics(demand_holdout_predictions(split, model))
     n_train = split.where(F.col("split") == "train").agg(F.count("*").alias("n_train"))
     return (n_train.withColumn("_k", F.lit(1)).join(metrics.withColumn("_k", F.lit(1)), "_k")
             .select("n_train", "n_test", "mape", "rmse"))
 
 
-def recursive_forecast(model: PipelineModel, gold: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def recursive_forecast(model: BoostedTrees, gold: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast each series with enough history ``horizon`` days past the last gold date.
 
     Each day predicts from the current lags with promo count 0, rounds half to
@@ -124,19 +103,19 @@ def recursive_forecast(model: PipelineModel, gold: DataFrame, horizon: int = HOR
     return state.select(*SERIES, F.explode("_out").alias("f")).select(*SERIES, "f.sale_date", "f.forecast_qty")
 
 
-def persist_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def persist_model(model: BoostedTrees, path: str) -> None:
+    model.save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> BoostedTrees:
+    return BoostedTrees.load(path)
 
 
 # ---------------------------------------------------------------------------
 # Jobs.  Each fits its model and saves it in the shared folder.
 
 
-def _fitted(spark: SparkSession, split: DataFrame) -> PipelineModel:
+def _fitted(spark: SparkSession, split: DataFrame) -> BoostedTrees:
     path = fresh_subdir(spark, "demand-model")
     persist_model(fit_on_train(split), path)
     return load_model(path)
